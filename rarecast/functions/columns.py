@@ -17,6 +17,36 @@ from pyspark.sql import functions as F
 NUMERIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 _INF = float("inf")
+_SEP = "\u0000"
+
+
+def string_array_literal(values: Sequence[str]) -> Column:
+    """A constant ``array<string>`` as one folded expression (not one node per element).
+
+    Long literal arrays built element by element make plans with thousands of
+    nodes that Catalyst re-walks on every analysis; a split of one string is
+    folded into a single literal.
+    """
+    values = list(values)
+    if not values:
+        return F.array().cast("array<string>")
+    return F.split(F.lit(_SEP.join(values)), _SEP, -1)
+
+
+def double_array_literal(values: Sequence[float | None]) -> Column:
+    """A constant ``array<double>`` as one folded expression; None becomes NaN.
+
+    Read elements through :func:`nan_to_null`.
+    """
+    values = list(values)
+    if not values:
+        return F.array().cast("array<double>")
+    text = ",".join("NaN" if v is None or v != v else repr(float(v)) for v in values)
+    return F.split(F.lit(text), ",", -1).cast("array<double>")
+
+
+def nan_to_null(x: Column) -> Column:
+    return F.when(~F.isnan(x), x)
 
 
 def numeric_value(raw: Column) -> Column:
@@ -112,7 +142,7 @@ def aligned_values(items: Column, keys: Sequence[str]) -> Column:
     keys = list(keys)
     if keys != sorted(set(keys)):
         raise ValueError("keys must be sorted and unique")
-    key_array = F.array(*[F.lit(k) for k in keys]).cast("array<string>")
+    key_array = string_array_literal(keys)
     safe = F.coalesce(items, empty_string_map())
     present = F.map_keys(safe)
     missing = F.array_except(key_array, present)

@@ -12,17 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarecast.functions.columns import array_median
+from rarecast.functions.columns import array_median, double_array_literal, nan_to_null
 
 
 def _positions(df: DataFrame, col: str) -> DataFrame:
     return df.select(F.posexplode(col).alias("pos", "x")).where(F.col("x").isNotNull())
 
 
-def _literal(values: list) -> Column:
-    return F.array(*[F.lit(v).cast("double") for v in values]).cast("array<double>")
-
-
 def _collect_stats(stats: DataFrame, names: list[str], width: int) -> dict[str, list]:
     out = {n: [None] * width for n in names}
     for row in stats.collect():
@@ -68,7 +64,7 @@ class PositionStatsModel:
         return df.withColumn(self.input_col, F.transform(F.col(self.input_col), self.element))
 
     def stat(self, name: str, i: Column) -> Column:
-        return F.element_at(_literal(self.stats[name]), i + 1)
+        return nan_to_null(F.element_at(double_array_literal(self.stats[name]), i + 1))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         names = list(self.stats)

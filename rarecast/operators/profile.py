@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarecast.functions.columns import aligned_numbers, aligned_values, numeric_value
+from rarecast.functions.columns import aligned_numbers, aligned_values, numeric_value, string_array_literal
 
 # Refuse to bring back key lists beyond this size: a measurement map with
 # more distinct names than this is not a fixed test program.
@@ -82,7 +82,8 @@ def filter_item_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     if not keys:
         return df.withColumn("items", F.map_filter("items", lambda k, v: F.lit(False)))
-    return df.withColumn("items", F.map_filter("items", lambda k, v: k.isin(keys)))
+    key_array = string_array_literal(keys)
+    return df.withColumn("items", F.map_filter("items", lambda k, v: F.array_contains(key_array, k)))
 
 
 def widen_items(df: DataFrame, keys: Sequence[str], keep: Sequence[str] = (),
