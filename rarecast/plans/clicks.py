@@ -162,15 +162,20 @@ def rank_by_score(spark: SparkSession, root: str) -> DataFrame:
     return MET.rank_by_score(scored_lines(spark, root)).select("line_id", "label", "p", "rank")
 
 
-def stand_in_bucket_weight(bucket):
-    """Stand-in hashed weights: ((b mod 7) - 3) / 10 for bucket b."""
-    return (F.pmod(bucket, F.lit(7)) - F.lit(3)).cast("double") / 10.0
+def stand_in_bucket_weight_tenths(bucket):
+    """Stand-in hashed weights in tenths: w_b = ((b mod 7) - 3) / 10 for bucket b."""
+    return (F.pmod(bucket, F.lit(7)) - F.lit(3)).cast("double")
 
 
 def hashed_margin_scores(spark: SparkSession, root: str, intercept: float = -1.0) -> DataFrame:
-    """Sparse dot product of each hashed line with stand-in weights, margin and probability."""
+    """Sparse dot product of each hashed line with stand-in weights, margin and probability.
+
+    The weights are whole tenths, so the dot product is summed in tenths
+    (exact for integer token counts) and divided once, which makes it
+    independent of summation order.
+    """
     points = CAT.hashed_points(accepted_lines(spark, root))
-    dot = MET.sparse_margin(F.col("indices"), F.col("values"), stand_in_bucket_weight)
+    dot = MET.sparse_margin(F.col("indices"), F.col("values"), stand_in_bucket_weight_tenths) / 10.0
     margin = clamp(dot + F.lit(intercept), -20.0, 20.0)
     return points.select("line_id", dot.alias("dot"), margin.alias("margin"), clamped_probability(margin).alias("p"))
 
