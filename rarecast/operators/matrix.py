@@ -45,7 +45,8 @@ def unit_features(runs: DataFrame, assembly: DataFrame, dedup: bool = False) ->
 
     Columns: serial_number, items, version, line, machine, slot, hour.
     """
-    boards = reached_assembly(passing_runs(runs), assembly)
+    keep = ["serial_number", "test_start_time", "items", "version", "line", "machine", "slot", "hour"]
+    boards = reached_assembly(passing_runs(runs), assembly).select(*keep)
     if dedup:
         boards = dedup_test_runs(boards)
     units = one_row_per_unit(boards)

@@ -44,11 +44,11 @@ def append_new_runs(batch: DataFrame, table: str) -> None:
     runs = keep_one_per_key(batch, RUN_KEY).withColumn(LOAD_DAY, F.substring("hour", 1, 10))
     runs = runs.persist()
     try:
+        days = [r[0] for r in runs.select(LOAD_DAY).distinct().collect()]
+        if not days:
+            return
         if _exists(spark, table):
-            days = [r[0] for r in runs.select(LOAD_DAY).distinct().collect()]
-            if not days:
-                return
-            seen = spark.read.parquet(table).where(F.col(LOAD_DAY).isin(days)).select(*RUN_KEY)
+            seen = spark.read.schema(runs.schema).parquet(table).where(F.col(LOAD_DAY).isin(days)).select(*RUN_KEY)
             runs_new = runs.join(seen, RUN_KEY, "left_anti")
         else:
             runs_new = runs

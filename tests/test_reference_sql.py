@@ -1,0 +1,74 @@
+"""Each fully determined job against its reference SQL in DuckDB, on small and odd tables."""
+
+import pytest
+
+from compare import diff, duckdb_rows
+from rarecast.plans import clicks, cohorts, features, io, reference_sql, returns
+
+CASES = [
+    (returns.scan_assembly_stage, reference_sql.SCAN_ASSEMBLY_STAGE_SQL),
+    (returns.scan_station_history, reference_sql.SCAN_STATION_HISTORY_SQL),
+    (returns.scan_repairs, reference_sql.SCAN_REPAIRS_SQL),
+    (cohorts.triage_repairs, reference_sql.TRIAGE_REPAIRS_SQL),
+    (returns.top_return_symptoms, reference_sql.TOP_RETURN_SYMPTOMS_SQL),
+    (returns.select_target, reference_sql.SELECT_TARGET_SQL),
+    (returns.sample_negatives, reference_sql.SAMPLE_NEGATIVES_SQL),
+    (returns.undersample_ratio, reference_sql.UNDERSAMPLE_RATIO_SQL),
+    (returns.undersample_slice, reference_sql.UNDERSAMPLE_SLICE_SQL),
+    (returns.evaluation_population, reference_sql.EVALUATION_POPULATION_SQL),
+    (returns.assign_buckets, reference_sql.ASSIGN_BUCKETS_SQL),
+    (returns.holdout_split, reference_sql.HOLDOUT_SPLIT_SQL),
+    (cohorts.cohort_stage_counts, reference_sql.COHORT_STAGE_COUNTS_SQL),
+    (cohorts.parse_fct_extract_lines, reference_sql.PARSE_FCT_EXTRACT_SQL),
+    (cohorts.item_count_audit, reference_sql.ITEM_COUNT_AUDIT_SQL),
+    (cohorts.repairs_in_cohort, reference_sql.REPAIRS_IN_COHORT_SQL),
+    (cohorts.return_details, reference_sql.RETURN_DETAILS_SQL),
+    (features.balanced_weights, reference_sql.BALANCED_WEIGHTS_SQL),
+    (features.profile_items, reference_sql.PROFILE_ITEMS_SQL),
+    (features.coerce_numeric_items, reference_sql.COERCE_NUMERIC_ITEMS_SQL),
+    (features.missing_value_report, reference_sql.MISSING_VALUE_REPORT_SQL),
+    (io.test_log_extract, reference_sql.TEST_LOG_EXTRACT_SQL),
+    (io.validate_test_runs, reference_sql.VALIDATE_TEST_RUNS_SQL),
+    (clicks.parse_click_lines, reference_sql.PARSE_CLICK_LINES_SQL),
+    (clicks.weighted_split, reference_sql.WEIGHTED_SPLIT_SQL),
+    (clicks.distinct_features, reference_sql.DISTINCT_FEATURES_SQL),
+    (clicks.one_hot_dictionary, reference_sql.ONE_HOT_DICTIONARY_SQL),
+    (clicks.one_hot_points, reference_sql.ONE_HOT_POINTS_SQL),
+    (clicks.feature_cardinality, reference_sql.FEATURE_CARDINALITY_SQL),
+    (clicks.feature_frequency, reference_sql.FEATURE_FREQUENCY_SQL),
+    (clicks.frequency_histogram, reference_sql.FREQUENCY_HISTOGRAM_SQL),
+    (clicks.label_rate, reference_sql.LABEL_RATE_SQL),
+    (clicks.hash_features, reference_sql.HASH_FEATURES_SQL),
+    (clicks.token_buckets, reference_sql.TOKEN_BUCKETS_SQL),
+    (clicks.sparsity_summary, reference_sql.SPARSITY_SUMMARY_SQL),
+    (clicks.row_log_loss, reference_sql.ROW_LOG_LOSS_SQL),
+    (clicks.mean_log_loss, reference_sql.MEAN_LOG_LOSS_SQL),
+    (clicks.baseline_log_loss, reference_sql.BASELINE_LOG_LOSS_SQL),
+    (clicks.roc_curve, reference_sql.ROC_CURVE_SQL),
+    (clicks.precision_recall_curve, reference_sql.PRECISION_RECALL_CURVE_SQL),
+    (clicks.confusion_counts, reference_sql.CONFUSION_COUNTS_SQL),
+    (clicks.classification_report, reference_sql.CLASSIFICATION_REPORT_SQL),
+    (clicks.expected_positives, reference_sql.EXPECTED_POSITIVES_SQL),
+    (clicks.rank_by_score, reference_sql.RANK_BY_SCORE_SQL),
+    (clicks.hashed_margin_scores, reference_sql.HASHED_MARGIN_SCORES_SQL),
+    (clicks.parse_libsvm_points, reference_sql.PARSE_LIBSVM_POINTS_SQL),
+]
+
+
+def _check(spark, root, job, sql):
+    df = job(spark, root)
+    rows = df.collect()
+    cols, expected = duckdb_rows(sql, root)
+    assert df.columns == cols
+    problem = diff(rows, expected)
+    assert not problem, problem
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_small_tables(spark, small_root, job, sql):
+    _check(spark, small_root, job, sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_odd_tables(spark, odd_root, job, sql):
+    _check(spark, odd_root, job, sql)
