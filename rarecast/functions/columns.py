@@ -68,16 +68,20 @@ def parse_items(text: Column) -> Column:
     """Parse ``{"k":"v",...}`` text into ``map<string,string>``.
 
     A printed ``null`` becomes a NULL value and unparseable text a NULL map.
-    When a key repeats, the last occurrence wins; the quadratic de-duplication
-    runs only on the rare maps that actually repeat a key.
+    When a key repeats, the last occurrence wins; the de-duplication runs
+    only on the rare maps that actually repeat a key.
     """
     raw = F.from_json(text, "map<string,string>")
     keys = F.map_keys(raw)
     has_repeat = F.size(F.array_distinct(keys)) < F.size(keys)
-    rev = F.reverse(F.map_entries(raw))
-    rev_keys = F.reverse(keys)
-    kept = F.filter(rev, lambda e, i: F.array_position(F.slice(rev_keys, 1, i), e["key"]) == 0)
-    deduped = F.map_from_entries(F.reverse(kept))
+    start = F.struct(F.array().cast("array<string>").alias("seen"),
+                     F.array().cast("array<struct<key:string,value:string>>").alias("kept"))
+    # walk the entries last-to-first, keeping the first sighting of each key
+    walked = F.aggregate(F.reverse(F.map_entries(raw)), start, lambda acc, e: F.when(
+        F.array_contains(acc["seen"], e["key"]), acc).otherwise(F.struct(
+            F.concat(acc["seen"], F.array(e["key"])).alias("seen"),
+            F.concat(acc["kept"], F.array(e)).alias("kept"))))
+    deduped = F.map_from_entries(F.reverse(walked["kept"]))
     return F.when(has_repeat, deduped).otherwise(raw)
 
 
@@ -135,22 +139,22 @@ def aligned_values(items: Column, keys: Sequence[str]) -> Column:
     """Values of ``items`` at ``keys`` (sorted ascending), NULL where absent.
 
     Built as one sort of the map's entries instead of one linear map lookup
-    per key: missing keys are added with NULL values, keys outside the list
-    are dropped, and the entries are sorted.  Cost is O(n log n) per row, not
-    O(n * keys).  ``keys`` must be sorted and unique.
+    per key: entries outside the list are dropped (a hash-set membership
+    test), missing keys are added with NULL values, and the entries are
+    sorted.  Cost is O(n log n) per row, not O(n * keys).  No lambda refers
+    to anything but its own arguments, so nothing is re-evaluated per
+    element.  ``keys`` must be sorted and unique.
     """
     keys = list(keys)
     if keys != sorted(set(keys)):
         raise ValueError("keys must be sorted and unique")
     key_array = string_array_literal(keys)
     safe = F.coalesce(items, empty_string_map())
-    present = F.map_keys(safe)
-    missing = F.array_except(key_array, present)
-    extra = F.array_except(present, key_array)
+    listed = F.map_filter(safe, lambda k, v: k.isin(keys)) if keys else empty_string_map()
+    missing = F.array_except(key_array, F.map_keys(listed))
     null_values = F.transform(missing, lambda _: F.lit(None).cast("string"))
-    full = F.map_concat(safe, F.map_from_arrays(missing, null_values))
-    entries = F.filter(F.array_sort(F.map_entries(full)), lambda e: ~F.array_contains(extra, e["key"]))
-    return F.transform(entries, lambda e: e["value"])
+    full = F.map_concat(listed, F.map_from_arrays(missing, null_values))
+    return F.transform(F.array_sort(F.map_entries(full)), lambda e: e["value"])
 
 
 def aligned_numbers(items: Column, keys: Sequence[str]) -> Column:

@@ -64,12 +64,24 @@ def _tokens(feats):
     return F.transform(feats, lambda v, i: F.concat(v, i.cast("string")))
 
 
+def _run_lengths(sorted_values, name: str):
+    """``array<struct<name, n_tokens double>>`` counting equal neighbours of a sorted array."""
+    first = F.array().cast(f"array<struct<{name}:int,n_tokens:double>>")
+    return F.aggregate(sorted_values, first, lambda acc, b: F.when(
+        (F.size(acc) > 0) & (F.element_at(acc, -1)[name] == b),
+        F.concat(F.slice(acc, 1, F.size(acc) - 1),
+                 F.array(F.struct(b.alias(name), (F.element_at(acc, -1)["n_tokens"] + 1.0).alias("n_tokens")))))
+        .otherwise(F.concat(acc, F.array(F.struct(b.alias(name), F.lit(1.0).alias("n_tokens"))))))
+
+
 def hashed_entries(feats, n_buckets: int = HASH_BUCKETS):
-    """``array<struct<bucket int, n_tokens double>>``: distinct tokens counted per bucket, sorted."""
+    """``array<struct<bucket int, n_tokens double>>``: distinct tokens counted per bucket, sorted.
+
+    Each token is hashed once; the sorted bucket list is then run-length
+    counted in a single pass.
+    """
     buckets = F.transform(F.array_distinct(_tokens(feats)), lambda t: md5_mod(t, n_buckets).cast("int"))
-    distinct = F.array_sort(F.array_distinct(buckets))
-    return F.transform(distinct, lambda b: F.struct(
-        b.alias("bucket"), F.size(F.filter(buckets, lambda x: x == b)).cast("double").alias("n_tokens")))
+    return _run_lengths(F.array_sort(buckets), "bucket")
 
 
 def hash_features(accepted: DataFrame, n_buckets: int = HASH_BUCKETS) -> DataFrame:
@@ -93,8 +105,10 @@ def token_buckets(accepted: DataFrame, n_buckets: int = HASH_BUCKETS) -> DataFra
     """Every distinct token with its bucket, the smallest pair giving it, and its line count."""
     entries = F.array_sort(F.transform("feats", lambda v, i: F.struct(
         F.concat(v, i.cast("string")).alias("token"), i.cast("int").alias("feature_id"), v.alias("value"))))
-    first = F.filter(entries, lambda e, j: F.when(j == 0, F.lit(True)).otherwise(
-        F.element_at(entries, j)["token"] != e["token"]))
+    # keep the first (smallest feature_id) entry of each token within the line
+    empty = F.array().cast("array<struct<token:string,feature_id:int,value:string>>")
+    first = F.aggregate(entries, empty, lambda acc, e: F.when(
+        (F.size(acc) > 0) & (F.element_at(acc, -1)["token"] == e["token"]), acc).otherwise(F.concat(acc, F.array(e))))
     e = accepted.select(F.explode(first).alias("e")).select("e.*")
     out = e.groupBy("token").agg(F.min(F.struct("feature_id", "value")).alias("_p"), F.count("*").alias("n_lines"))
     return out.select("token", F.col("_p.feature_id").alias("feature_id"), F.col("_p.value").alias("value"),

@@ -40,8 +40,9 @@ class RowMedianImputer:
 
     def transform(self, df: DataFrame) -> DataFrame:
         c = F.col(self.input_col)
-        med = array_median(c)
-        return df.withColumn(self.input_col, F.transform(c, lambda x: F.coalesce(x, med)))
+        # the median is computed once per row and paired with each element
+        fill = F.array_repeat(array_median(c), F.size(c))
+        return df.withColumn(self.input_col, F.zip_with(c, fill, lambda x, m: F.coalesce(x, m)))
 
 
 class PositionStatsModel:
