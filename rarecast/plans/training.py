@@ -73,7 +73,7 @@ def fit_svm(spark: SparkSession, train: DataFrame, prepared: MOD.PreparedFeature
         from pyspark.ml.classification import LinearSVC
         svc = LinearSVC(featuresCol="features", labelCol="label", weightCol="weight",
                         regParam=1.0 / (best["c"] * max(MOD.weight_total(full), 1e-12)), tol=best["tol"],
-                        maxIter=100, standardization=False, fitIntercept=True).fit(full)
+                        maxIter=MOD.SVM_MAX_ITER, standardization=False, fitIntercept=True).fit(full)
         full.unpersist()
         mapped.unpersist()
     finally:
