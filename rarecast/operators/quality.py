@@ -56,6 +56,21 @@ def validate_test_runs(runs: DataFrame) -> DataFrame:
     return wide.selectExpr(f"stack({len(REASONS)}, {stack}) AS (reason, n_rows)")
 
 
+def counts_from_quarantine(quarantine: DataFrame) -> DataFrame:
+    """Rows per reason from a quarantine table (0 for reasons with no rows).
+
+    Each quarantine row is one failing row for one reason (an exact repeat
+    contributes its extra copies, a key conflict all rows of the key), so
+    counting them reproduces :func:`validate_test_runs` without a second
+    pass over the test log.
+    """
+    spark = quarantine.sparkSession
+    reasons = spark.createDataFrame([(r,) for r in REASONS], "reason string")
+    per = quarantine.groupBy("reason").agg(F.count("*").alias("n_rows"))
+    return reasons.join(F.broadcast(per), "reason", "left").select(
+        "reason", F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))
+
+
 def quarantine_rows(runs: DataFrame) -> DataFrame:
     """Failing rows with their reason (a row appears once per reason it fails).
 

@@ -22,7 +22,7 @@ ROW_KEYS = ["serial_number", "fct_test_time", "return_label"]
 
 def fct_runs(spark: SparkSession, root: str, station: str = STATION) -> DataFrame:
     runs = T.read_table(spark, root, "test_runs")
-    return runs.where(F.col("station") == station)
+    return T.spread(runs.where(F.col("station") == station))
 
 
 def profile_items(spark: SparkSession, root: str) -> DataFrame:

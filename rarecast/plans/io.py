@@ -25,6 +25,6 @@ def test_log_extract(spark: SparkSession, root: str, model: str = "K41", station
 
 def validate_test_runs(spark: SparkSession, root: str) -> DataFrame:
     """Rows failing each basic check of the test log; failing rows are written to a quarantine table."""
-    runs = T.read_table(spark, root, "test_runs")
-    write_table(Q.quarantine_rows(runs), spark, "test_runs_quarantine", read_back=False)
-    return Q.validate_test_runs(runs)
+    runs = T.spread(T.read_table(spark, root, "test_runs"))
+    quarantine = write_table(Q.quarantine_rows(runs), spark, "test_runs_quarantine")
+    return Q.counts_from_quarantine(quarantine)

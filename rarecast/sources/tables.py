@@ -16,6 +16,24 @@ from pyspark.sql import functions as F
 from rarecast.sources.schemas import TABLES
 
 
+# Tables whose rows carry a measurement map: per-row work on them (exploding,
+# sorting, aligning ~800 entries) is CPU-heavy.
+WIDE_TABLES = ("test_runs",)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it arrives in fewer partitions.
+
+    A file with few row groups is read by few tasks; when the per-row work is
+    heavy that leaves cores idle.  Inputs that already have enough partitions
+    (any large table) are returned unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``root/name.parquet`` with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -33,14 +51,17 @@ def hour_window(start_day: str, span_days: int) -> tuple[str, str]:
 
 def test_runs_in_window(runs: DataFrame, model: str | None, station: str,
                         start_day: str | None = None, span_days: int | None = None) -> DataFrame:
-    """Runs of one station (and model, and load-hour window when given)."""
+    """Runs of one station (and model, and load-hour window when given).
+
+    The filter is applied before any spreading so it still reaches the scan.
+    """
     cond = F.col("station") == F.lit(station)
     if model is not None:
         cond = cond & (F.col("model") == F.lit(model))
     if start_day is not None:
         lo, hi = hour_window(start_day, span_days or 0)
         cond = cond & F.col("hour").between(F.lit(lo), F.lit(hi))
-    return runs.where(cond)
+    return spread(runs.where(cond))
 
 
 def scan_test_log(spark: SparkSession, root: str, model: str, station: str,
