@@ -113,15 +113,17 @@ def add_bucket(df: DataFrame, seed: int = 42, key: str = "serial_number") -> Dat
     return df.withColumn("bucket", keyed_bucket(f"{BUCKET_SALT}:{seed}", F.col(key)))
 
 
-def return_matrix(runs: DataFrame, assembly: DataFrame, repairs: DataFrame, k: int = 4,
-                  seed: int = 42, dedup: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Build the labelled matrix and its symptom legend from already-filtered inputs.
+def labelled_units(runs: DataFrame, assembly: DataFrame, repairs: DataFrame, dedup: bool = True) -> DataFrame:
+    """Boards with their earliest run's items, one row per repair ticket, and ``y``."""
+    return label_units(unit_features(runs, assembly, dedup=dedup), repairs)
 
-    Returns ``(matrix, legend)``.  The legend is tiny and is computed first;
-    the matrix embeds its values as literals, so no join to it is needed.
+
+def finish_matrix(labelled: DataFrame, k: int = 4, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Legend, indicators and bucket on top of labelled rows.
+
+    ``labelled`` is read twice (legend, then matrix), so pass a written or
+    checkpointed table to avoid recomputing the joins behind it.
     """
-    units = unit_features(runs, assembly, dedup=dedup)
-    labelled = label_units(units, repairs)
     legend = top_symptoms(labelled, k)
     top = legend_values(legend)
     matrix = add_bucket(add_indicators(labelled, top, k), seed)
@@ -130,6 +132,16 @@ def return_matrix(runs: DataFrame, assembly: DataFrame, repairs: DataFrame, k: i
     return matrix.select(*ordered), legend
 
 
+def return_matrix(runs: DataFrame, assembly: DataFrame, repairs: DataFrame, k: int = 4,
+                  seed: int = 42, dedup: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Build the labelled matrix and its symptom legend from already-filtered inputs.
+
+    Returns ``(matrix, legend)``.  The legend is tiny and is computed first;
+    the matrix embeds its values as literals, so no join to it is needed.
+    """
+    return finish_matrix(labelled_units(runs, assembly, repairs, dedup), k, seed)
+
+
 def select_target(matrix: DataFrame, top: dict[str, list[str]],
                   target: tuple[str, str] | None = None, code: str | None = None,
                   location: str | None = None) -> DataFrame:

@@ -54,7 +54,9 @@ def build_return_matrix(spark: SparkSession, root: str, model: str | None = MODE
     assembly = T.assembly_in_range(T.read_table(spark, root, "assembly_scans"), model,
                                    start if model is not None else None, as_of if model is not None else None)
     repairs = T.read_table(spark, root, "repair_records")
-    matrix, legend = M.return_matrix(runs, assembly, repairs, k=k, seed=seed)
+    # the labelled rows are written once; legend and matrix both read them back
+    labelled = write_table(M.labelled_units(runs, assembly, repairs), spark, f"{name}_labelled")
+    matrix, legend = M.finish_matrix(labelled, k=k, seed=seed)
     legend = write_table(legend, spark, f"{name}_legend")
     matrix = write_table(matrix, spark, name)
     return matrix, legend
