@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result is fully determined.
+"""Expected-result SQL (DuckDB dialect) for the queries whose result is fully determined.
 
 Each constant computes, over the input tables registered as views under
 their own names, exactly what the like-named job returns with its default
