@@ -60,11 +60,15 @@ def coerce_numeric_items(runs: DataFrame, keep: Sequence[str] = ("serial_number"
 
 
 def key_list(df: DataFrame, column: str = "item") -> list[str]:
-    """Bring a bounded list of keys to the driver, sorted by code point."""
-    n = df.select(column).distinct().count()
-    if n > MAX_KEYS:
-        raise ValueError(f"{n} distinct keys exceed the limit of {MAX_KEYS}")
-    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
+    """Bring a bounded list of keys to the driver, sorted by code point.
+
+    One job: at most ``MAX_KEYS + 1`` distinct keys are fetched, and more than
+    ``MAX_KEYS`` is an error rather than an unbounded collect.
+    """
+    rows = df.select(column).distinct().limit(MAX_KEYS + 1).collect()
+    if len(rows) > MAX_KEYS:
+        raise ValueError(f"more than {MAX_KEYS} distinct keys")
+    return sorted(r[0] for r in rows if r[0] is not None)
 
 
 def final_keys(profile: DataFrame) -> list[str]:

@@ -19,12 +19,15 @@ def _inputs(spark: SparkSession, root: str):
 
 
 def build_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    """Write the returned and the clean cohort as two tables; return their union."""
+    """Write the cohorts in one job and return both.
+
+    The table is partitioned by ``return_label``: ``return_label=1`` holds the
+    returned cohort and ``return_label=0`` the clean one, each a folder of its own.
+    """
     lines, visits, repairs = _inputs(spark, root)
-    cohort = write_table(C.first_pass_cohorts(lines, visits, repairs), spark, "first_pass_cohorts")
-    write_table(cohort.where(F.col("return_label") == 1), spark, "cohort_returned")
-    write_table(cohort.where(F.col("return_label") == 0), spark, "cohort_clean")
-    return cohort
+    cohort = C.first_pass_cohorts(lines, visits, repairs)
+    written = write_table(cohort, spark, "first_pass_cohorts", partition_by=["return_label"])
+    return written.select(*C.COHORT_COLUMNS).withColumn("return_label", F.col("return_label").cast("int"))
 
 
 def first_pass_cohorts(spark: SparkSession, root: str) -> DataFrame:

@@ -65,7 +65,9 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: lis
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path) if read_back else None
+    # read with the written schema: no inference pass, and an empty
+    # (partitioned) table still reads back as zero rows
+    return spark.read.schema(df.schema).parquet(path) if read_back else None
 
 
 def read_written(spark: SparkSession, name: str) -> DataFrame:
