@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,18 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: lis
     return spark.read.schema(df.schema).parquet(path) if read_back else None
 
 
+def write_run_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared work folder and read it back.
+
+    No two calls share a path, so a result that is still in use is never
+    replaced under its reader.
+    """
+    spark = df.sparkSession
+    path = table_path(spark, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def read_written(spark: SparkSession, name: str) -> DataFrame:
     """Read a table written earlier by :func:`write_table`."""
     return spark.read.parquet(table_path(spark, name))
