@@ -44,7 +44,7 @@ SCOPES = frozenset("ul ol dl table article main section div nav aside footer hea
 BOILERPLATE = re.compile(r"(?i)\b(nav|navigation|menu|breadcrumbs?|header|footer|aside|sidebar|widget|ads?|advert\w*|sponsor\w*|promo\w*|banner|"
                          r"cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|form|search|share|social|related|recommended|"
                          r"comments?|replies|reply|disqus|copyright|toolbar|pagination|pager)\b")
-CONTENT = re.compile(r"(?i)\b(article|main|content|post|entry|story|body)\b")
+CONTENT = re.compile(r"(?i)\b(article|main|content|post|entry|story)\b")
 MAIN_TAGS, PLAIN_TAGS = frozenset(("article", "main")), frozenset("article main nav aside footer header section".split())
 
 _TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^>]*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
@@ -121,8 +121,10 @@ class Page:
         for tag, names, n, linked, stop in zip(self.tags, self.names, size, links, stops):
             if plain and tag in PLAIN_TAGS:
                 tag, names = "div", ""
+            if tag in ("page", "html", "body"):
+                tag = "root"
             said = f"{tag} {names}"
-            kind = "boilerplate" if BOILERPLATE.search(said) else "content" if tag != "body" and CONTENT.search(said) else "-"
+            kind = "boilerplate" if BOILERPLATE.search(said) else "content" if CONTENT.search(said) else "-"
             out.append([f"names={kind}", f"size={min(len(str(n)), 4) if n else 0}",
                         f"links={0 if not linked else 1 if 2 * linked < n else 2}", f"stop={min(stop, 1) if n else '-'}",
                         f"tag={tag if tag in _TAGS else 'other'}"])
@@ -139,31 +141,36 @@ class Page:
         return out
 
 
-_TAGS = frozenset("page html body div section article main nav aside footer header form p h1 h2 h3 h4 ul ol li table tr td th pre blockquote "
+_TAGS = frozenset("root div section article main nav aside footer header form p h1 h2 h3 h4 ul ol li table tr td th pre blockquote "
                   "figure figcaption dl dt dd address".split())
+#: Count of everything unseen, and the exponent of each feature's potential, as features say partly the same.
+SMOOTHING, FEATURE_WEIGHT = 2.0, 0.5
 #: Counts every model starts from: (feature or parent label, label) to weight.
 PSEUDO_COUNTS = {("names=boilerplate", 0): 50, ("names=boilerplate", 1): 0.5, ("names=content", 0): 5, ("names=content", 1): 20,
                  ("size=4", 1): 10, ("size=4", 0): 2, ("size=3", 1): 10, ("size=3", 0): 5, ("links=2", 0): 20, ("links=2", 1): 1,
-                 ("parent=1", 1): 50, ("parent=1", 0): 2, ("parent=0", 0): 10, ("parent=0", 1): 5}
+                 ("parent=1", 1): 50, ("parent=1", 0): 2, ("parent=0", 0): 10, ("parent=0", 1): 5,
+                 # below a parent that names itself boilerplate
+                 ("below=1", 1): 5, ("below=1", 0): 5, ("below=0", 0): 1000, ("below=0", 1): 0}
 
 
 class Model:
     """Log potentials of features and of parent and child labels."""
 
     def __init__(self, counts: dict[tuple[str, int], float]):
-        total = Counter({key: 0.5 for key in {(f, y) for f, _ in [*counts, *PSEUDO_COUNTS] for y in (0, 1)}})
+        total = Counter({key: SMOOTHING for key in {(f, y) for f, _ in [*counts, *PSEUDO_COUNTS] for y in (0, 1)}})
         total.update(PSEUDO_COUNTS)
         total.update(counts)
         sums = Counter()
         for (feature, label), n in total.items():
-            sums[feature.split("=")[0] if not feature.startswith("parent") else feature, label] += n
-        edge = np.array([[total[f"parent={a}", b] for b in (0, 1)] for a in (0, 1)], float)
-        self.edge = (edge / edge.sum(1, keepdims=True)).tolist()
-        self.shows = {f: tuple(total[f, y] / sums[f.split("=")[0], y] for y in (0, 1)) for f, _ in total if not f.startswith("parent")}
+            sums[feature.split("=")[0], label] += n
+        edges = np.array([[[total[f"{kind}={a}", b] for b in (0, 1)] for a in (0, 1)] for kind in ("parent", "below")], float)
+        self.edges = (edges / edges.sum(2, keepdims=True)).tolist()
+        self.shows = {f: tuple((total[f, y] / sums[f.split("=")[0], y]) ** FEATURE_WEIGHT for y in (0, 1)) for f, _ in total}
 
     def marginals(self, parents: list[int], features: list[list[str]]) -> list[float]:
         """Probability of every node to be content, by messages up and down the tree."""
-        n, edge, shows = len(parents), self.edge, self.shows
+        n, shows = len(parents), self.shows
+        edges = [self.edges[_is_boilerplate(features[parent])] if i else self.edges[0] for i, parent in enumerate(parents)]
         own, up = [(1.0, 1.0)] * n, [(1.0, 1.0)] * n
         for i in range(n):
             a = b = 1.0
@@ -173,6 +180,7 @@ class Model:
             own[i] = (a / (a + b), b / (a + b))
         for i in range(n - 1, 0, -1):  # children come after their parents
             a, b = own[i]
+            edge = edges[i]
             p, q = edge[0][0] * a + edge[0][1] * b, edge[1][0] * a + edge[1][1] * b
             up[i] = (p / (p + q), q / (p + q))
             a, b = own[parents[i]]
@@ -180,12 +188,12 @@ class Model:
             own[parents[i]] = (a / (a + b), b / (a + b))
         belief = own  # what is below a node and the node itself; the root is complete
         a, b = own[0]
-        a *= edge[0][0]
-        b *= edge[0][1]
+        a, b = a * edges[0][0][0], b * edges[0][0][1]
         belief[0] = (a / (a + b), b / (a + b))
         for i in range(1, n):
             a, b = belief[parents[i]]
             a, b = a / max(up[i][0], 1e-300), b / max(up[i][1], 1e-300)  # the parent without this child
+            edge = edges[i]
             p, q = a * edge[0][0] + b * edge[1][0], a * edge[0][1] + b * edge[1][1]
             a, b = own[i][0] * p, own[i][1] * q
             belief[i] = (a / (a + b), b / (a + b))
@@ -199,6 +207,10 @@ class Model:
         return "\n\n".join(text for node, text, _ in page.blocks if content[node] > 0.5)
 
 
+def _is_boilerplate(features: list[str]) -> bool:
+    return features[0] == "names=boilerplate"
+
+
 def page_counts(source: str) -> Counter:
     """Feature and label counts of one page; empty if its markup doesn't label it."""
     page, counts = Page(source), Counter()
@@ -207,7 +219,8 @@ def page_counts(source: str) -> Counter:
         for features in (page.features(), page.features(plain=True)):
             for i, label in enumerate(labels):
                 counts.update((feature, label) for feature in features[i])
-                counts[f"parent={labels[page.parents[i]] if i else 0}", label] += 1
+                parent = page.parents[i]
+                counts[f"{'below' if i and _is_boilerplate(features[parent]) else 'parent'}={labels[parent] if i else 0}", label] += 1
     return counts
 
 

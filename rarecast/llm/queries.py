@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarecast.llm import benchmark_search, language_score, line_dedup, mixing, near_dup, page_text, private_data, quality, token_lengths
+from rarecast.llm import benchmark_search, language_score, line_dedup, mixing, near_dup, page_text, private_data, quality, repeated_passages, token_lengths
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,6 +38,12 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return groups.select("doc.doc_id", "n_shingles", "component_id", "kept")
 
 
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document that repeat elsewhere, and a digest of what is left."""
+    rest = repeated_passages.remove_repeats(_table(spark, root, "documents"), carry=["doc_id"])
+    return rest.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_length_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Histogram of encoded document lengths with its suffix sums."""
     return token_lengths.length_histogram(_table(spark, root, "documents"))
