@@ -24,12 +24,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rarecast.llm.packing import pack, row_key, unpack
-from rarecast.llm.words import mix
+from rarecast.llm.packing import pack, unpack
+from rarecast.llm.words import RunHashes, is_space, mix, text_slices
 from rarecast.session import write_run_table
 
 LEAST_CHARS = 20
@@ -59,14 +59,50 @@ def _neighbourhood(lines: pa.Array) -> pa.Array:
                                       ["whole", "deleted"])
 
 
-def _half_keys(line: Column, length: Column) -> Column:
-    """Keys that a line shares with every line one edit away: a half, and the longer line's length."""
+def line_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hash the lines of the texts in ``data`` that have a word.
+
+    Returns each line's text, its place among the lines of the text, its hash, and
+    four keys (0 for a short line).  A line shares one of them with every line
+    one edit away: a half together with the longer line's length.
+    """
+    breaks = np.flatnonzero(data == 10)
+    starts = np.sort(np.concatenate((offsets[:-1], breaks + 1)), kind="stable")
+    ends = np.sort(np.concatenate((breaks, offsets[1:])), kind="stable")
+    n_lines = np.diff(np.searchsorted(breaks, offsets)) + 1
+    texts = np.repeat(np.arange(len(n_lines)), n_lines)
+    places = np.arange(len(texts)) - np.repeat(np.cumsum(n_lines) - n_lines, n_lines)
+    written = np.concatenate(([0], np.cumsum(~is_space(data))))
+    some = written[ends] > written[starts]
+    texts, places, starts, ends = texts[some], places[some], starts[some], ends[some]
+
+    chars = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    first = np.searchsorted(chars, starts)
+    length = np.searchsorted(chars, ends) - first
+    hashes = RunHashes(data)
     keys = []
     for longer in (length, length + 1):
-        half = F.floor(longer / 2).cast("int")
-        keys += [F.xxhash64(longer, F.lit("head"), F.left(line, half)),
-                 F.xxhash64(longer, F.lit("tail"), F.right(line, longer - half))]
-    return F.array(*keys)
+        half = longer // 2
+        middle, behind = chars[first + half], chars[first + length - (longer - half)]
+        keys += [mix(hashes(starts, middle - starts) + (4 * longer).astype(np.uint64)),
+                 mix(hashes(behind, ends - behind) + (4 * longer + 2).astype(np.uint64))]
+    keys = [np.where(length < LEAST_CHARS, 0, key.view(np.int64)) for key in keys]
+    return texts, places, mix(hashes(starts, ends - starts) + length.astype(np.uint64)).view(np.int64), *keys
+
+
+_KEYS = ["k0", "k1", "k2", "k3"]
+_LINE = [("place", T.IntegerType()), ("line", T.LongType()), *((k, T.LongType()) for k in _KEYS)]
+
+
+@F.arrow_udf(T.ArrayType(T.StructType([T.StructField(*field) for field in _LINE])))
+def _lines(column: pa.Array) -> pa.Array:
+    kind = pa.struct([(name, pa.int32() if name == "place" else pa.int64()) for name, _ in _LINE])
+    lists = [pa.array([], pa.list_(kind))]
+    for _, data, offsets in text_slices(column):
+        texts, places, *hashes = line_hashes(data, offsets)
+        values = pa.StructArray.from_arrays([pa.array(places, pa.int32()), *map(pa.array, hashes)], fields=list(kind))
+        lists.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(texts, np.arange(len(offsets))), pa.int32()), values).cast(pa.list_(kind)))
+    return pa.concat_arrays(lists)
 
 
 @F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType()),
@@ -95,22 +131,24 @@ def _pick_lines(packed: pa.Array, places: pa.Array) -> pa.Array:
 
 def _neighbours(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Lines (``line``) that have an earlier line one edit away."""
-    halves = lines.filter("halves is not null").select("line", F.explode("halves").alias("half"))
+    halves = lines.filter("k0 != 0").select("line", F.explode(F.array(*_KEYS)).alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
     near = halves.join(shared, "half").select("line").distinct()
     # texts of the candidates, from the document that has them first
-    wanted = lines.join(near, "line").groupBy(F.col("first.doc").alias("doc")).agg(
+    wanted = lines.join(near, "line").groupBy(F.col("first.id").alias("_i"), F.col("first.text").alias("_t")).agg(
         F.collect_list(F.struct("line", "first")).alias("wanted"))
-    found = texts.join(wanted, "doc").select(F.explode(
+    found = texts.join(wanted, F.col("id").eqNullSafe(F.col("_i")) & (F.col("hash") == F.col("_t"))).select(F.explode(
         F.arrays_zip("wanted", _pick_lines("packed", "wanted.first.place").alias("body"))).alias("found"))
     # repeated rows have the same lines
-    found = found.select("found.wanted.*", "found.body").dropDuplicates(["line"])
-    candidates = write_run_table(found, "line_candidates")
+    candidates = write_run_table(found.select("found.wanted.*", "found.body").dropDuplicates(["line"]), "line_candidates")
 
     emitted = candidates.select("line", "first", _neighbourhood("body").alias("n"))
     deleted = emitted.select("line", "first", F.posexplode("n.deleted").alias("at", "variant"))
     whole = emitted.select("line", "first", F.lit(-1).alias("at"), F.col("n.whole").alias("variant"))
-    variants = write_run_table(deleted.union(whole), "line_variants")
+    # a string that one line alone gives joins nothing
+    variants = deleted.union(whole)
+    joined = variants.groupBy("variant").agg(F.count("*").alias("n")).filter("n > 1").select("variant")
+    variants = write_run_table(variants.join(joined, "variant"), "line_variants")
     earliest = variants.groupBy("variant", "at").agg(F.min(F.struct("first", "line")).alias("e"))
     same_place = variants.join(earliest, ["variant", "at"])
     ends = earliest.groupBy("variant").agg(F.min(F.when(F.col("at") < 0, F.col("e"))).alias("short"),
@@ -132,19 +170,15 @@ def dedup_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", car
     ``n_kept``.
     """
     carry = docs.columns if carry is None else carry
-    key = row_key(docs[doc_id], docs[text])
-    split = docs.select(docs[doc_id].isNull().alias("last"), docs[doc_id].alias("id"), key.alias("doc"),
-                        F.posexplode(F.split(docs[text], "\n")).alias("place", "body")).filter(F.col("body").rlike(r"[^ \t-\r]"))
-    length = F.length("body")
-    lines = split.groupBy(F.struct(F.xxhash64("body").alias("hash"), length.alias("length")).alias("line")).agg(
-        F.min(F.struct("last", "id", "doc", "place")).alias("first"),
-        F.first(F.when(length >= LEAST_CHARS, _half_keys(F.col("body"), length))).alias("halves"))
-    lines = write_run_table(lines, "corpus_lines")
-
-    packed = docs.select(key.alias("doc"), pack(docs[text]).alias("packed"))
-    dropped = _neighbours(lines, packed)
-    kept = (lines.join(dropped, "line", "left_anti").groupBy(F.col("first.doc").alias("_key"))
+    own = [docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("hash")]  # together they name a document
+    split = docs.select(*own, _lines(docs[text]).alias("lines")).select("id", "hash", F.inline("lines"))
+    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", F.col("hash").alias("text"), "place"))
+    lines = write_run_table(split.groupBy("line").agg(first.alias("first"), *(F.first(k).alias(k) for k in _KEYS)), "corpus_lines")
+
+    packed = pack(docs[text]).alias("packed")
+    dropped = _neighbours(lines.select("line", "first", *_KEYS), docs.select(*own, packed))
+    kept = (lines.join(dropped, "line", "left_anti").groupBy(F.col("first.id").alias("_i"), F.col("first.text").alias("_t"))
             .agg(F.collect_list("first.place").alias("places")))
-    rest = docs.select(F.struct(*(docs[f"`{c}`"] for c in carry)).alias("doc"), key.alias("_key"),
-                       pack(docs[text]).alias("packed"))
-    return rest.join(kept, "_key", "left").select("doc", _keep_lines("packed", "places").alias("_r")).select("doc", "_r.*")
+    rest = docs.select(F.struct(*(docs[f"`{c}`"] for c in carry)).alias("doc"), *own, packed)
+    return (rest.join(kept, F.col("id").eqNullSafe(F.col("_i")) & (F.col("hash") == F.col("_t")), "left")
+            .select("doc", _keep_lines("packed", "places").alias("_r")).select("doc", "_r.*"))

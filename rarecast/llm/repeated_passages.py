@@ -24,7 +24,6 @@ character, so what is kept is binary.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rarecast.llm.packing import pack, row_key, unpack
-from rarecast.llm.words import mix, text_slices
+from rarecast.llm.words import RunHashes, mix, text_slices
 from rarecast.session import write_run_table
 
 LEAST_BYTES = 200
@@ -43,31 +42,9 @@ SHALLOW_BYTES = 32
 #: Contexts sorted together.
 CELL_CONTEXTS = 2000
 
-_STEP = 0xD6E8FEB86659FD93
-_BYTE = np.random.default_rng(5).integers(0, 2 ** 64, 256, dtype=np.uint64)
 _LOW = np.uint64(2 ** 32 - 1)
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    n = 1 << bits
-    return tuple(np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(n - 1, step, np.uint64))))
-                 for step in (_STEP, pow(_STEP, -1, 2 ** 64)))
-
-
-class Hashes:
-    """Hashes of any run of bytes of ``data`` from running sums."""
-
-    def __init__(self, data: np.ndarray):
-        power, self._back = _powers(max(21, len(data).bit_length()))
-        self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * power[:len(data)])))
-
-    def __call__(self, start: np.ndarray | slice, size: np.ndarray | int) -> np.ndarray:
-        if isinstance(start, slice):  # all runs of one size
-            return mix((self._sums[size:] - self._sums[:-size]) * self._back[:len(self._sums) - size])
-        return mix((self._sums[start + size] - self._sums[start]) * self._back[start])
-
-
 def contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Anchors of all strings of ``LEAST_BYTES`` bytes in the texts of ``data``.
 
@@ -78,7 +55,7 @@ def contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     empty = np.empty(0, np.int64)
     if not len(sizes) or sizes.max() < LEAST_BYTES:
         return empty, empty, empty, empty, empty
-    hashes = Hashes(data)
+    hashes = RunHashes(data)
     runs = hashes(slice(None), ANCHOR_BYTES)
     # the place in the low half breaks ties in favour of the first
     ranked = (runs & ~_LOW) | np.arange(len(runs), dtype=np.uint64)
@@ -213,7 +190,7 @@ def _sort_part(rows: pa.Table) -> pa.Table:
     out = [_run_table(contexts_[who], first, last)]
     one = order[(group == np.arange(len(group))) & split[owner[order]]]  # one of each class of equal strings
     if len(one):
-        hashes = Hashes(np.frombuffer(data, np.uint8))(starts[one], LEAST_BYTES)
+        hashes = RunHashes(np.frombuffer(data, np.uint8))(starts[one], LEAST_BYTES)
         single = size[(group == np.arange(len(group))) & split[owner[order]]] == 1
         owners = np.where(single, contexts_[owner[one]], 0)
         parts = (hashes % np.uint64(rows["parts"][0].as_py())).astype(np.int64)

@@ -7,6 +7,7 @@ fold A-Z to a-z, use no per-process seed, and are the same on every executor.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,10 @@ with np.errstate(over="ignore"):
     _POWER_HIGH = np.cumprod(np.full(4096, _POWER[-1] * np.uint64(0xD6E8FEB86659FD93), np.uint64))
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    return _IS_SPACE[data]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Finish a 64-bit hash so that every input bit reaches every output bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -74,3 +79,27 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
         weight = weight * _POWER_HIGH[(place >> 12) & 4095]
     hashes = np.add.reduceat(_BYTE[data[starts[0]:]] * weight, starts - starts[0])
     return mix(hashes), np.searchsorted(starts, offsets)
+
+
+_STEP = 0xD6E8FEB86659FD93
+_VALUE = np.random.default_rng(5).integers(0, 2 ** 64, 256, dtype=np.uint64)
+
+
+@lru_cache(maxsize=2)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    n = 1 << bits
+    return tuple(np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(n - 1, step, np.uint64))))
+                 for step in (_STEP, pow(_STEP, -1, 2 ** 64)))
+
+
+class RunHashes:
+    """Hashes of any run of bytes of ``data`` from running sums."""
+
+    def __init__(self, data: np.ndarray):
+        power, self._back = _powers(max(21, len(data).bit_length()))
+        self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_VALUE[data] * power[:len(data)])))
+
+    def __call__(self, start: np.ndarray | slice, size: np.ndarray | int) -> np.ndarray:
+        if isinstance(start, slice):  # all runs of one size
+            return mix((self._sums[size:] - self._sums[:-size]) * self._back[:len(self._sums) - size])
+        return mix((self._sums[start + size] - self._sums[start]) * self._back[start])
