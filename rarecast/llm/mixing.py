@@ -79,6 +79,7 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
 
 def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
     """Quota of every length of one source."""
+    rows = rows.sort_values("size")  # so that a rerun fits alike
     lengths, counts = rows["size"].to_numpy(), rows["n"].to_numpy()
     budget, total = round(rows["target"].iloc[0]), int(rows["source_size"].iloc[0])
     once = int(budget >= total > 0)
