@@ -29,12 +29,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rarecast.llm.words import hash_words, mix, text_slices
+from rarecast.llm.words import SLICE_BYTES, hash_words, mix, text_slices
 from rarecast.session import write_run_table
 
 ORDER = 3
 BACKOFF = 0.4
-CHUNK_BYTES = 20 << 20
+CHUNK_BYTES = 8 << 20
+#: The upper 52 bits of a hash name an n-gram; fewer bits make smaller rows, and 10^13 n-grams still rarely meet.
+_KEY_BITS = 52
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -55,11 +57,11 @@ class Grams:
         keys, self.places = keys[order], places[order]
         new = np.ones(len(keys), bool)
         new[1:] = keys[1:] != keys[:-1]
-        self.unique, self.entry = keys[new], np.cumsum(new) - 1
+        self.unique, self.entry = keys[new], np.cumsum(new, dtype=np.int32) - 1
         self.counts = np.bincount(self.entry, minlength=len(self.unique)).astype(np.int64)
         texts = texts[self.places]
         new[1:] |= texts[1:] != texts[:-1]
-        run = np.cumsum(new) - 1
+        run = np.cumsum(new, dtype=np.int32) - 1
         self.own = np.bincount(run)[run] if len(run) else run
 
     def elsewhere(self, totals: np.ndarray, n: int) -> np.ndarray:
@@ -71,22 +73,26 @@ class Grams:
 
 def grams(words: np.ndarray, begins: np.ndarray, order: int) -> Iterator[Grams]:
     """N-grams of 1 to ``order`` words by the place of their last word."""
-    texts = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
-    within = np.arange(len(words)) - begins[:-1][texts]
+    texts = np.repeat(np.arange(len(begins) - 1, dtype=np.int32), np.diff(begins))
+    within = (np.arange(len(words)) - begins[:-1][texts]).astype(np.int32)
     keys = words
     for size in range(1, order + 1):
         if size > 1:
             keys = np.concatenate((keys[:1], mix(keys[:-1] * np.uint64(0xD1342543DE82EF95) + words[1:])))
-        places = np.flatnonzero(within >= size - 1)
-        yield Grams(keys[places], places, texts)
+        places = np.flatnonzero(within >= size - 1).astype(np.int32)
+        yield Grams(keys[places] >> np.uint64(64 - _KEY_BITS), places, texts)
 
 
-def _chunks(id_type: pa.DataType):
+def _chunks(id_type: pa.DataType, chunk_bytes: int):
     schema = pa.schema([("ids", pa.list_(id_type)), ("begins", pa.binary()), ("vocabulary", pa.binary()), ("words", pa.binary())])
 
     def pack(ids: pa.Array, words: list, begins: list) -> pa.RecordBatch:
         words = np.concatenate(words)
-        vocabulary, numbers = np.unique(words, return_inverse=True)
+        vocabulary, numbers, counts = np.unique(words, return_inverse=True, return_counts=True)
+        often = np.argsort(-counts, kind="stable")  # frequent words get small numbers, which compress better
+        rank = np.empty(len(often), np.int64)
+        rank[often] = np.arange(len(often))
+        vocabulary, numbers = vocabulary[often], rank[numbers]
         begins = np.concatenate((np.zeros(1, np.int64), np.cumsum(np.concatenate(begins))))
         return pa.record_batch([pa.array([ids.to_pylist()], schema.field("ids").type),
                                 *(pa.array([squeeze(x)], pa.binary()) for x in (begins, vocabulary, numbers.astype(np.int64)))],
@@ -95,8 +101,8 @@ def _chunks(id_type: pa.DataType):
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, lengths, size, first, row = [], [], 0, 0, 0
-            for row, data, offsets in text_slices(batch.column("text")):
-                if size and size + len(data) > CHUNK_BYTES:
+            for row, data, offsets in text_slices(batch.column("text"), min(chunk_bytes, SLICE_BYTES)):
+                if size and size + len(data) > chunk_bytes:
                     yield pack(batch.column("id")[first:row], words, lengths)
                     words, lengths, size, first = [], [], 0, row
                 hashes, at = hash_words(data, offsets)
@@ -121,7 +127,7 @@ def _emit(order: int, bits: int):
             for row in batch.to_pylist():
                 words, begins = _read_chunk(row["begins"], row["vocabulary"], row["words"])
                 for size, g in enumerate(grams(words, begins, order), 1):
-                    ends = np.searchsorted(g.unique >> np.uint64(64 - bits), np.arange(1 << bits), "right")
+                    ends = np.searchsorted(g.unique >> np.uint64(_KEY_BITS - bits), np.arange(1 << bits), "right")
                     spans = [(part, a, b) for part, (a, b) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())) if b > a]
                     yield pa.record_batch(
                         [pa.array([part * order + size - 1 for part, _, _ in spans], pa.int64()),
@@ -179,17 +185,18 @@ def _score(order: int, all_words: int, id_type: pa.DataType):
     return score
 
 
-def score_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", order: int = ORDER) -> DataFrame:
+def score_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", order: int = ORDER,
+                    chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Score every row of ``docs``: its id, ``n_words`` and ``score`` (null without words)."""
     spark = docs.sparkSession
     id_type = docs.schema[doc_id].dataType
     arrow_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[id_type.simpleString()]
     chunk_type = T.StructType([T.StructField("ids", T.ArrayType(id_type)), *(T.StructField(c, T.BinaryType()) for c in ("begins", "vocabulary", "words"))])
-    chunks = docs.select(docs[doc_id].alias("id"), docs[text].alias("text")).mapInArrow(_chunks(arrow_type), chunk_type)
+    chunks = docs.select(docs[doc_id].alias("id"), docs[text].alias("text")).mapInArrow(_chunks(arrow_type, chunk_bytes), chunk_type)
     # written once: the n-grams sent and the answers received must be those of the same chunk
     chunks = write_run_table(chunks.withColumn("chunk", F.monotonically_increasing_id()), "text_chunks")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bits = max(2, (partitions - 1).bit_length() - 1)
+    bits = max(2, (partitions - 1).bit_length())
     sent = chunks.mapInArrow(_emit(order, bits), "part long, chunk long, keys binary, counts binary")
     answers = sent.groupBy("part").applyInArrow(_count_part, "part long, chunk long, totals binary")
     answers = answers.groupBy("chunk").agg(F.collect_list(F.struct("part", "totals")).alias("answers"))
