@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Most pages that the model is fitted on, chosen by a hash.
+#: Pages that the model is fitted on, drawn by a hash: about so many, or all if there are fewer.
 TRAINING_PAGES = 1000
 
 #: Elements that never hold readable text.
@@ -225,8 +225,9 @@ def page_counts(source: str) -> Counter:
 
 
 def train(pages: DataFrame, html_column: str = "html", most: int = TRAINING_PAGES) -> Model:
-    """Count the potentials on at most ``most`` of ``pages``; the counts that reach the driver are of a fixed set."""
-    sample = pages.select(pages[html_column].alias("html")).filter("html is not null").orderBy(F.xxhash64("html")).limit(most)
+    """Count the potentials on about ``most`` of ``pages``; the counts that reach the driver are of a fixed set."""
+    filled = pages.select(pages[html_column].alias("html")).filter("html is not null")
+    sample = filled.filter(F.pmod(F.xxhash64("html"), F.lit(max(filled.count(), 1))) < most)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = Counter()
