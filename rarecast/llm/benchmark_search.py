@@ -36,7 +36,7 @@ WINDOW_WORDS = 10
 PORTION_BYTES = 32 << 20
 #: Bytes of text that one place of the side-by-side search covers.
 STRETCH = 256
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _FOLD = np.arange(256, dtype=np.uint8)

@@ -8,11 +8,10 @@
    one.  The packed signatures estimate the similarity by counting differing
    fields, corrected for fields that agree by chance; whatever may reach the
    threshold is confirmed on the full sets.  Confirmed links are contracted.
-4. What is left in a bucket in different components is compared in full:
-   bit counts inside blocks of bounded size, and full sets for the pairs that
-   may still be links.  A bucket of near copies thus costs one comparison for
-   each member instead of one for each pair, and no link between components is
-   lost.
+4. What is left in a bucket in different components is compared in blocks of
+   bounded size, by bit counts first and then by sets of short shingle hashes.
+   A block names only as many links as connect what is linked, never all pairs,
+   and those are confirmed like the others.
 
 At the threshold a pair misses all bands with probability 3e-6, and its
 estimate falls below the margin with about the same.
@@ -152,33 +151,71 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return common.filter(100 * F.col("common") >= percent * (F.col("na") + F.col("nb") - F.col("common"))).select("a", "b")
 
 
-def _compare_block(percent: int):
+@F.arrow_udf(T.BinaryType())
+def _short_set(sets: pa.Array, shift: pa.Array) -> pa.Array:
+    """32 bits of every shingle hash of a set."""
+    return pa.array([np.unique((np.frombuffer(x.as_buffer(), np.uint64) >> np.uint64(bits)).astype(np.uint32)).tobytes()
+                     for x, bits in zip(sets, shift.to_pylist())], pa.binary())
+
+
+def _similar(a: bytes, b: bytes, n_a: int, n_b: int, percent: int) -> bool:
+    a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
+    common = len(np.intersect1d(a, b, assume_unique=True)) + n_a - len(a)  # hashes of a set that became equal
+    return 100 * common >= percent * (n_a + n_b - common)
+
+
+def _link_blocks(percent: int):
     bound = least_estimate(percent)
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        """Pairs of a block that lie in different components and may be links."""
-        first, second = rows["i"].iloc[0], rows["j"].iloc[0]
-        rows = rows.sort_values("key")
-        left = rows[rows["block"] == first]
-        right = left if first == second else rows[rows["block"] == second]
-        a, b = (np.frombuffer(b"".join(x["packed"]), np.uint64).reshape(len(x), -1) for x in (left, right))
-        # a pair that shares several bands is reported by the first of them
-        bands_a, bands_b = np.stack(left["bands"]), np.stack(right["bands"])
-        band = int(rows["band"].iloc[0])
-        comp_a, comp_b = left["comp"].to_numpy(), right["comp"].to_numpy()
-        size_a, size_b = left["n"].to_numpy(), right["n"].to_numpy()
+    def link(rows: pa.Table) -> pa.Table:
+        """Links between different components of the classes in each block, as few as connect what is linked."""
+        rows = rows.combine_chunks()
+        packed = np.frombuffer(b"".join(rows["packed"].to_pylist()), np.uint64).reshape(len(rows), -1)
+        bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        sizes, band, value, first, second, block = (rows[c].to_numpy() for c in ("n", "band", "value", "i", "j", "block"))
+        sets, keys = rows["set"].to_pylist(), rows["key"].to_pylist()
+        comp = np.unique(np.array([c.hex() for c in rows["comp"].to_pylist()]), return_inverse=True)[1]
+        order = np.lexsort((block, second, first, value, band))
+        groups = np.stack([x[order] for x in (band, value, first, second)])
+        cuts = np.flatnonzero(np.append(True, (groups[:, 1:] != groups[:, :-1]).any(0)))
         found = []
-        for i in range(len(left)):
-            after = i + 1 if first == second else 0
-            maybe = np.flatnonzero((comp_b[after:] != comp_a[i])
-                                   & (100 * np.minimum(size_b[after:], size_a[i]) >= percent * np.maximum(size_b[after:], size_a[i]))
-                                   ) + after
-            maybe = maybe[estimate(b[maybe], a[i]) >= bound]
-            maybe = maybe[~(bands_b[maybe, :band] == bands_a[i, :band]).any(1)]
-            found += [(left["key"].iloc[i], right["key"].iloc[k]) for k in maybe]
-        return pd.DataFrame(found, columns=["a", "b"])
-
-    return compare
+        for members in np.split(order, cuts[1:]):
+            i, j, nth = first[members[0]], second[members[0]], int(band[members[0]])
+            left = members[block[members] == i]
+            right = left if i == j else members[block[members] == j]
+            for at, a in enumerate(left.tolist()):
+                maybe = right[at + 1:] if i == j else right
+                maybe = maybe[comp[maybe] != comp[a]]
+                if not len(maybe):
+                    continue
+                n = sizes[maybe]
+                maybe = maybe[100 * np.minimum(n, sizes[a]) >= percent * np.maximum(n, sizes[a])]
+                # a pair that shares several bands is compared in the first of them
+                maybe = maybe[~(bands[maybe, :nth] == bands[a, :nth]).any(1)]
+                for b in maybe[estimate(packed[maybe], packed[a]) >= bound].tolist():
+                    if comp[a] != comp[b] and _similar(sets[a], sets[b], sizes[a], sizes[b], percent):
+                        found.append((keys[a], keys[b]))
+                        comp[comp == comp[b]] = comp[a]
+        return pa.table([pa.array([pair[k] for pair in found], pa.binary()) for k in (0, 1)], names=["a", "b"])
+
+    return link
+
+
+def _links_between(members: DataFrame, roots: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, shift: int) -> DataFrame:
+    """Links (a, b) between classes that share a bucket and lie in different components."""
+    labelled = members.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("comp", F.coalesce("root", "key"))
+    mixed = (labelled.groupBy("band", "value").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi"))
+             .filter("lo != hi").select("band", "value"))
+    n_blocks = F.ceil(F.col("size") / BLOCK)
+    short = sets.select("key", _short_set("shingles", F.lit(shift)).alias("set"))
+    parts = 4 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = (labelled.join(mixed, ["band", "value"]).join(classes.select("key", "n", "packed", "bands"), "key").join(short, "key")
+              .withColumn("block", F.pmod(F.xxhash64("key"), n_blocks))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)))
+              .select("band", "value", "key", "comp", "n", "packed", "bands", "set", "block",
+                      F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+              .withColumn("part", F.pmod(F.xxhash64("band", "value", "i", "j"), F.lit(parts))))
+    return blocks.groupBy("part").applyInArrow(_link_blocks(percent), "a binary, b binary").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -213,20 +250,14 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     links = write_run_table(_confirm(stars, sets, percent), "near_links")
     roots = write_run_table(components(links), "near_components")
 
-    # what a bucket still holds in different components
-    labelled = members.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn(
-        "comp", F.coalesce("root", "key"))
-    mixed = (labelled.groupBy("band", "value").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi"))
-             .filter("lo != hi").select("band", "value"))
-    n_blocks = F.ceil(F.col("size") / BLOCK)
-    blocks = (labelled.join(mixed, ["band", "value"]).join(classes.select("key", "n", "packed", "bands"), "key")
-              .withColumn("block", F.pmod(F.xxhash64("key"), n_blocks))
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)))
-              .select("band", "value", "key", "comp", "n", "packed", "bands", "block",
-                      F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
-    rest = (blocks.groupBy("band", "value", "i", "j").applyInPandas(_compare_block(percent), "a binary, b binary"))
-    more = write_run_table(_confirm(rest, sets, percent), "near_links")
-    roots = write_run_table(components(links.union(more)), "near_components")
+    # what buckets still hold in different components
+    for shift in (32, 16, 0):
+        found = write_run_table(_links_between(members, roots, classes, sets, percent, shift), "near_links")
+        more = write_run_table(_confirm(found, sets, percent), "near_links")
+        links = links.union(more)
+        roots = write_run_table(components(links), "near_components")
+        if more.count() == found.count():
+            break  # else a pair that only seemed linked may hide a link; other bits tell them apart
 
     ids = classes.select("key", F.col("rep._id").alias("least_id")).join(
         roots.withColumnRenamed("node", "key"), "key", "left").withColumn("comp", F.coalesce("root", "key"))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rarecast.llm.text import column_bytes, text_measures
+from rarecast.llm.text import text_measures
 from rarecast.session import write_run_table
 
 #: Robust distance beyond which a text is an outlier.  Averages over short texts spread far wider than a
@@ -47,7 +47,7 @@ _PAIRS = [(i, j) for i in range(3) for j in range(i, 3)]
 
 
 def measure_texts(texts: pa.Array) -> pa.Array:
-    rows = np.array([text_measures(text) for text in column_bytes(texts)], np.int64).reshape(-1, len(MEASURES))
+    rows = np.array([text_measures(text.as_py() or b"") for text in texts.cast(pa.binary())], np.int64).reshape(-1, len(MEASURES))
     return pa.StructArray.from_arrays([pa.array(rows[:, i]) for i in range(len(MEASURES))], list(MEASURES))
 
 

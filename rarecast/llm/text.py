@@ -7,16 +7,10 @@ characters, which is exactly what ``bytes.split()`` yields on UTF-8 bytes.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 
 SYMBOLS = b"#*$%&|<>"
 
 
-def column_bytes(column: pa.Array) -> list[bytes]:
-    """UTF-8 bytes of every value of an Arrow string column; a null is empty."""
-    return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
-
-
 def word_ids(words: list[bytes]) -> np.ndarray:
     """Number the words of one text by first appearance."""
     seen: dict[bytes, int] = {}

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at a time; working arrays take about 40 times as much.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -96,7 +96,7 @@ class RunHashes:
     """Hashes of any run of bytes of ``data`` from running sums."""
 
     def __init__(self, data: np.ndarray):
-        power, self._back = _powers(max(21, len(data).bit_length()))
+        power, self._back = _powers(max(19, len(data).bit_length()))
         self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_VALUE[data] * power[:len(data)])))
 
     def __call__(self, start: np.ndarray | slice, size: np.ndarray | int) -> np.ndarray:
