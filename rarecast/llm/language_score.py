@@ -34,7 +34,7 @@ from rarecast.session import write_run_table
 
 ORDER = 3
 BACKOFF = 0.4
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 12 << 20
 #: The upper 52 bits of a hash name an n-gram; fewer bits make smaller rows, and 10^13 n-grams still rarely meet.
 _KEY_BITS = 52
 
@@ -86,7 +86,7 @@ def grams(words: np.ndarray, begins: np.ndarray, order: int) -> Iterator[Grams]:
 def _chunks(id_type: pa.DataType, chunk_bytes: int):
     schema = pa.schema([("ids", pa.list_(id_type)), ("begins", pa.binary()), ("vocabulary", pa.binary()), ("words", pa.binary())])
 
-    def pack(ids: pa.Array, words: list, begins: list) -> pa.RecordBatch:
+    def pack(ids: list, words: list, begins: list) -> pa.RecordBatch:
         words = np.concatenate(words)
         vocabulary, numbers, counts = np.unique(words, return_inverse=True, return_counts=True)
         often = np.argsort(-counts, kind="stable")  # frequent words get small numbers, which compress better
@@ -94,23 +94,24 @@ def _chunks(id_type: pa.DataType, chunk_bytes: int):
         rank[often] = np.arange(len(often))
         vocabulary, numbers = vocabulary[often], rank[numbers]
         begins = np.concatenate((np.zeros(1, np.int64), np.cumsum(np.concatenate(begins))))
-        return pa.record_batch([pa.array([ids.to_pylist()], schema.field("ids").type),
+        return pa.record_batch([pa.array([ids], schema.field("ids").type),
                                 *(pa.array([squeeze(x)], pa.binary()) for x in (begins, vocabulary, numbers.astype(np.int64)))],
                                schema=schema)
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, words, lengths, size = [], [], [], 0
         for batch in batches:
-            words, lengths, size, first, row = [], [], 0, 0, 0
             for row, data, offsets in text_slices(batch.column("text"), min(chunk_bytes, SLICE_BYTES)):
                 if size and size + len(data) > chunk_bytes:
-                    yield pack(batch.column("id")[first:row], words, lengths)
-                    words, lengths, size, first = [], [], 0, row
+                    yield pack(ids, words, lengths)
+                    ids, words, lengths, size = [], [], [], 0
                 hashes, at = hash_words(data, offsets)
+                ids += batch.column("id")[row:row + len(offsets) - 1].to_pylist()
                 words.append(hashes)
                 lengths.append(np.diff(at))
                 size += len(data)
-            if words:
-                yield pack(batch.column("id")[first:], words, lengths)
+        if words:
+            yield pack(ids, words, lengths)
 
     return chunks
 

@@ -228,9 +228,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     rows that share the kept row's id and shingles: over 1 for repeated rows.
     """
     carry = docs.columns if carry is None else carry
-    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in carry)).alias("doc"), docs[doc_id].alias("_id"),
-                       F.xxhash64(docs[text]).alias("_text"), _sketch_udf(docs[text]).alias("_s"))
-    rows = write_run_table(rows.select("doc", "_id", "_text", "_s.*"), "shingle_sketches")
+    own = [docs[doc_id].alias("_id"), F.xxhash64(docs[text]).alias("_text")]  # together they name a document
+    rows = write_run_table(docs.select(*own, _sketch_udf(docs[text]).alias("_s")).select("_id", "_text", "_s.*"), "shingle_sketches")
     classes = write_run_table(
         rows.filter("key is not null").groupBy("key")
         .agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_text")).alias("rep"), F.first("n").alias("n"),
@@ -266,8 +265,11 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     first_rows = (rows.filter("key is not null").groupBy("key", "_id").agg(F.count("*").alias("first_rows"))
                   .filter("first_rows > 1"))
     first_rows = first_rows.withColumnsRenamed({"key": "_k", "_id": "_i"})
-    out = rows.join(ids, "key", "left").join(
+    judged = (rows.select("_id", "_text", "key", "n").dropDuplicates(["_id", "_text"]).join(ids, "key", "left").join(
         first_rows, (F.col("key") == F.col("_k")) & F.col("_id").eqNullSafe(F.col("_i")), "left")
+              .select(F.col("_id").alias("_j"), F.col("_text").alias("_t"), "key", "n", "component_id", "first_rows"))
+    out = docs.select(F.struct(*(docs[f"`{c}`"] for c in carry)).alias("doc"), *own).join(
+        judged, F.col("_id").eqNullSafe(F.col("_j")) & (F.col("_text") == F.col("_t")))
     component = F.when(F.col("key").isNull(), F.col("_id")).otherwise(F.col("component_id"))
     return out.select("doc", F.col("n").alias("n_shingles"), component.alias("component_id"),
                       F.col("_id").eqNullSafe(component).alias("kept"), F.coalesce("first_rows", F.lit(1)).alias("first_rows"),

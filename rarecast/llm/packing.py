@@ -1,10 +1,10 @@
-"""Compressed text columns for shuffles that carry whole documents."""
+"""Helpers for moving whole documents: compressed text columns, row keys and batch sizes."""
 
 from __future__ import annotations
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,3 +26,8 @@ def row_key(*columns: Column) -> Column:
     """128-bit key of a row; nulls differ from empty values."""
     parts = [F.coalesce(F.concat(F.lit("+"), c.cast("string")), F.lit("-")) for c in columns]
     return F.unhex(F.md5(F.concat_ws("\x00", *parts)))
+
+
+def keep_batches_small(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python workers fewer documents at a time in this session: they hold several copies of a batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecast.llm import benchmark_search, language_score, line_dedup, mixing, near_dup, page_text, private_data, quality, repeated_passages, token_lengths
+from rarecast.llm.packing import keep_batches_small
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    keep_batches_small(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
