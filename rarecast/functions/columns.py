@@ -51,7 +51,8 @@ def nan_to_null(x: Column) -> Column:
 
 def numeric_value(raw: Column) -> Column:
     """The finite double that ``raw`` denotes, else NULL."""
-    parsed = F.when(raw.rlike(NUMERIC_PATTERN), raw.try_cast("double"))
+    # \\z: the text ends here, while $ also allows a line break behind the number
+    parsed = F.when(raw.rlike(NUMERIC_PATTERN[:-1] + r"\z"), raw.try_cast("double"))
     return F.when(F.abs(parsed) < F.lit(_INF), parsed)
 
 

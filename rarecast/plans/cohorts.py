@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rarecast.functions.columns import parse_items
 from rarecast.operators import cohorts as C
 from rarecast.operators.profile import item_keys, widen_items
-from rarecast.session import case_sensitive, table_path, write_table
+from rarecast.session import case_sensitive, fresh_path, write_table
 from rarecast.sources import tables as T
 from rarecast.sources.text import parse_fct_extract
 
@@ -50,7 +50,7 @@ def cohort_csv_export(spark: SparkSession, root: str) -> DataFrame:
     wide = widen_items(cohort, keys, keep_after=["return_label"])
     with case_sensitive(spark):
         (wide.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
-         .option("emptyValue", "").option("nullValue", "").csv(table_path(spark, "cohort_csv")))
+         .option("emptyValue", "").option("nullValue", "").csv(fresh_path(spark, "cohort_csv")))
     return C.csv_lines(cohort, keys)
 
 

@@ -13,7 +13,7 @@ from rarecast.operators import prepare as P
 from rarecast.operators import profile as PR
 from rarecast.operators.sampling import bernoulli_sample as _bernoulli
 from rarecast.plans.cohorts import build_cohorts
-from rarecast.session import table_path, write_table
+from rarecast.session import fresh_path, write_table
 from rarecast.sources import tables as T
 
 STATION = "FCT"
@@ -75,7 +75,7 @@ def feature_arrays(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_cleaner(spark: SparkSession, root: str, cohort: DataFrame) -> PR.FeatureCleanerModel:
     model = PR.FeatureCleaner(profiled_final_keys(spark, root)).fit(cohort)
-    model.save(spark, table_path(spark, "clean_feature_keys"))
+    model.save(spark, fresh_path(spark, "clean_feature_keys"))
     return model
 
 
@@ -96,7 +96,7 @@ def impute_column_median(spark: SparkSession, root: str) -> DataFrame:
     """Fill missing features with that feature's exact median; medians saved for scoring."""
     rows = clean_features(spark, root)
     model = P.ColumnImputer("median").fit(rows)
-    model.save(spark, table_path(spark, "column_medians"))
+    model.save(spark, fresh_path(spark, "column_medians"))
     return model.transform(rows)
 
 
@@ -110,7 +110,7 @@ def robust_scale(spark: SparkSession, root: str, exact: bool = True) -> DataFram
     """Centre each feature on its median and divide by its IQR; statistics saved for scoring."""
     rows = impute_row_median(spark, root)
     model = P.RobustScaler(exact=exact).fit(rows)
-    model.save(spark, table_path(spark, "robust_scale_stats" if exact else "approx_robust_scale_stats"))
+    model.save(spark, fresh_path(spark, "robust_scale_stats" if exact else "approx_robust_scale_stats"))
     return model.transform(rows)
 
 

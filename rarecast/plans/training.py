@@ -10,16 +10,16 @@ training rows.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecast.operators import metrics as MET
 from rarecast.operators import models as MOD
 from rarecast.operators import sampling as S
+from rarecast.operators import svm as SVM
 from rarecast.plans.features import profiled_final_keys
 from rarecast.plans.returns import build_return_matrix
-from rarecast.session import table_exists, table_path, write_table
+from rarecast.session import fresh_path, recall, remember, write_table
 
 KEEP = ["serial_number", "label"]
 
@@ -59,26 +59,16 @@ def fit_svm(spark: SparkSession, train: DataFrame, prepared: MOD.PreparedFeature
     """Grid search the balanced RBF-approximating SVM, calibrate it, refit the best point."""
     arrays = MOD.right_sized(prepared.arrays(_folded(train), ["serial_number", "label", "fold"]))
     try:
-        results, best, fold_models = MOD.grid_search_svm(arrays, prepared.width, n_components=n_components,
-                                                         seed=seed)
+        results, best, fold_weights = SVM.grid_search_svm(arrays, prepared.width, n_components=n_components, seed=seed)
         w, b = MOD.rff_params(prepared.width, best["gamma"], n_components, seed)
-        mapped = MOD.right_sized(arrays.withColumn("features", array_to_vector(MOD.rff_column(F.col("features"), w, b))))
-        margins = None
-        for fold, model in fold_models:
-            part = model.transform(mapped.where(F.col("fold") == fold)).select(
-                "label", vector_to_array("rawPrediction")[1].alias("m"))
-            margins = part if margins is None else margins.unionByName(part)
-        platt = MOD.platt_scaling(margins)
-        full = MOD.right_sized(MOD.with_balanced_weights(mapped, "label"))
-        from pyspark.ml.classification import LinearSVC
-        svc = LinearSVC(featuresCol="features", labelCol="label", weightCol="weight",
-                        regParam=1.0 / (best["c"] * max(MOD.weight_total(full), 1e-12)), tol=best["tol"],
-                        maxIter=MOD.SVM_MAX_ITER, standardization=False, fitIntercept=True).fit(full)
-        full.unpersist()
-        mapped.unpersist()
+        mapped = arrays.withColumn("features", MOD.rff_column(F.col("features"), w, b))
+        margin = F.coalesce(*(F.when(F.col("fold") == fold, SVM.margin(F.col("features"), weights))
+                              for fold, weights in fold_weights.items()))
+        platt = MOD.platt_scaling(mapped.select("label", margin.alias("m")))
+        weights = SVM.fit_best(mapped, best)
     finally:
         arrays.unpersist()
-    return MOD.ReturnModel("SVM", prepared, svc, (w, b), platt), results, best
+    return MOD.ReturnModel("SVM", prepared, weights, (w, b), platt), results, best
 
 
 def train_return_model(spark: SparkSession, root: str, classifier: str = "logistic", ratio: float = 0.1,
@@ -105,14 +95,14 @@ def split_report(model: MOD.ReturnModel, rows: DataFrame) -> tuple[DataFrame, Da
 def train_l1_logistic(spark: SparkSession, root: str) -> DataFrame:
     """Per-split, per-class quality of the tuned, class-balanced L1 logistic return model."""
     model, rows, _, _ = train_return_model(spark, root, "logistic")
-    model.save(spark, table_path(spark, "return_model_logistic"))
+    model.save(spark, fresh_path(spark, "return_model_logistic"))
     return split_report(model, rows)[1]
 
 
 def train_rbf_svm(spark: SparkSession, root: str) -> DataFrame:
     """Per-split, per-class quality of the tuned, calibrated RBF-approximating SVM return model."""
     model, rows, _, _ = train_return_model(spark, root, "SVM")
-    model.save(spark, table_path(spark, "return_model_svm"))
+    model.save(spark, fresh_path(spark, "return_model_svm"))
     return split_report(model, rows)[1]
 
 
@@ -131,7 +121,9 @@ def sample_and_train(spark: SparkSession, root: str, classifier: str = "logistic
     Writes the scored training rows and saves the fitted model.
     """
     model, rows, _, _ = train_return_model(spark, root, classifier, ratio, iterative)
-    model.save(spark, table_path(spark, "sample_and_train_model"))
+    path = fresh_path(spark, "sample_and_train_model")
+    model.save(spark, path)
+    remember(spark, "sample_and_train_model", root, path)
     scored, report = split_report(model, rows)
     write_table(scored, spark, "sample_and_train_scored", read_back=False)
     return report
@@ -142,9 +134,9 @@ def score_and_report(spark: SparkSession, root: str, ratio: float = 0.01) -> Dat
 
     Writes the scored rows and the per-class report beside the curve.
     """
-    if not table_exists(spark, "sample_and_train_model/meta"):
+    if recall(spark, "sample_and_train_model", root) is None:
         sample_and_train(spark, root)
-    model = MOD.ReturnModel.load(spark, table_path(spark, "sample_and_train_model"))
+    model = MOD.ReturnModel.load(spark, recall(spark, "sample_and_train_model", root))
     matrix, _ = build_return_matrix(spark, root)
     population = S.evaluation_population(matrix, "leftover", ratio).withColumn("label", F.col("y"))
     scored = write_table(model.score(population, ["serial_number", "label"]), spark, "score_and_report_scored")

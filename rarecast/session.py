@@ -47,22 +47,26 @@ def table_path(spark: SparkSession, name: str) -> str:
     """Location of the named output table inside the shared work folder.
 
     Tables live under the application id, so concurrent applications sharing
-    one checkpoint folder never overwrite each other; within an application a
-    rerun replaces the table.
+    one checkpoint folder never overwrite each other.
     """
     app = spark.sparkContext.applicationId
     return f"{work_dir(spark)}/{_TABLE_ROOT}/{app}/{name}"
 
 
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A folder for ``name`` that no other call gets, so results still in use are never replaced."""
+    return table_path(spark, f"{name}-{uuid.uuid4().hex}")
+
+
 def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str] | None = None,
                 read_back: bool = True) -> DataFrame | None:
-    """Write ``df`` as a Parquet table (replacing an earlier run) and read it back.
+    """Write ``df`` as a Parquet table to a fresh folder and read it back.
 
     Reading the written files back gives later steps a short lineage: a lost
     executor costs a re-read, not a re-run of the joins that built the table.
     """
-    path = table_path(spark, name)
-    writer = df.write.mode("overwrite")
+    path = fresh_path(spark, name)
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -72,32 +76,21 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: lis
 
 
 def write_run_table(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder of the shared work folder and read it back.
+    """:func:`write_table` in the session of ``df``."""
+    return write_table(df, df.sparkSession, name)
 
-    No two calls share a path, so a result that is still in use is never
-    replaced under its reader.
-    """
-    spark = df.sparkSession
-    path = table_path(spark, f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def read_written(spark: SparkSession, name: str) -> DataFrame:
-    """Read a table written earlier by :func:`write_table`."""
-    return spark.read.parquet(table_path(spark, name))
-
-
-def table_exists(spark: SparkSession, name: str) -> bool:
-    path = table_path(spark, name)
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if "://" not in path:
-        return os.path.exists(os.path.join(path, "_SUCCESS"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+
+_saved: dict[tuple[str, str, str], object] = {}
+
+
+def remember(spark: SparkSession, name: str, root: str, value: object) -> None:
+    """Note where the latest model ``name`` of a data folder is saved, for later calls of this application."""
+    _saved[spark.sparkContext.applicationId, name, root] = value
+
+
+def recall(spark: SparkSession, name: str, root: str) -> object | None:
+    """What :func:`remember` noted for this data folder, else None."""
+    return _saved.get((spark.sparkContext.applicationId, name, root))
 
 
 @contextmanager

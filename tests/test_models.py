@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rarecast.operators import metrics as MET
 from rarecast.operators import models as MOD
+from rarecast.operators import svm as SVM
 
 
 def _rings(spark, n=600, seed=3):
@@ -41,15 +42,20 @@ def test_rbf_features_separate_rings(spark):
     assert rbf_acc >= lin_acc + 0.2, (rbf_acc, lin_acc)
 
 
-def test_svm_grid_search_and_calibration(spark):
-    data = _rings(spark, n=300).withColumn("fold", (F.col("id") % 3).cast("int"))
-    results, best, fold_models = MOD.grid_search_svm(data, 2, cs=(1.0, 100.0), gammas=(1.0,), tols=(1e-3,),
-                                                     n_components=64, parallelism=2)
-    assert len(results) == 2 and best["mean_precision"] > 0.8 and len(fold_models) == 3
-    margins = spark.createDataFrame([(1, 2.0), (0, -2.0), (1, 1.0), (0, -1.5), (1, -0.2), (0, 0.3)],
-                                    "label int, m double")
-    a, c = MOD.platt_scaling(margins)
-    assert a > 0
+def test_svm_grid_search_separates_rings(spark):
+    data = _rings(spark).withColumn("fold", (F.col("id") % 3).cast("int"))
+    train, test = data.where("id % 5 <> 0"), data.where("id % 5 = 0")
+    results, best, fold_weights = SVM.grid_search_svm(train, 2, gammas=(1.0, 0.1))
+    assert len(results) == 5 * 2 * 4 and best["mean_precision"] > 0.95 and sorted(fold_weights) == [0, 1, 2]
+    features = MOD.rff_column(F.col("features"), *MOD.rff_params(2, best["gamma"], 128, 7))
+    weights = SVM.fit_best(train.withColumn("features", features), best)
+    right = (SVM.margin(F.col("features"), weights) > 0) == (F.col("label") == 1)
+    assert test.withColumn("features", features).where(right).count() >= 0.95 * test.count()
+
+
+def test_platt_scaling_rises_with_the_margin(spark):
+    margins = spark.createDataFrame([(1, 2.0), (0, -2.0), (1, 1.0), (0, -1.5), (1, -0.2), (0, 0.3)], "label int, m double")
+    assert MOD.platt_scaling(margins)[0] > 0
 
 
 def test_stronger_l1_zeroes_more_weights(spark):
