@@ -56,10 +56,6 @@ def numeric_value(raw: Column) -> Column:
     return F.when(F.abs(parsed) < F.lit(_INF), parsed)
 
 
-def is_numeric(raw: Column) -> Column:
-    return numeric_value(raw).isNotNull()
-
-
 def empty_string_map() -> Column:
     empty = F.array().cast("array<string>")
     return F.map_from_arrays(empty, empty)

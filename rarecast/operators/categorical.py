@@ -42,9 +42,13 @@ def _lookup_side(dictionary: DataFrame, n_rows: int | None = None) -> DataFrame:
     return F.broadcast(dictionary) if n <= BROADCAST_MAX_ROWS else dictionary
 
 
-def one_hot_points(accepted: DataFrame, dictionary: DataFrame, n_features: int | None = None) -> DataFrame:
+def one_hot_points(accepted: DataFrame, dictionary: DataFrame, n_features: int | None = None,
+                   strict: bool = False) -> DataFrame:
     """Sorted one-hot indices per line; pairs missing from the dictionary are skipped.
 
+    With ``strict`` such a pair is an error, so that lines can't silently be
+    encoded with the dictionary of other data.
+
     Lines with no known pair keep empty arrays.  ``num_features`` is the
     dictionary size.
     """
@@ -52,6 +56,9 @@ def one_hot_points(accepted: DataFrame, dictionary: DataFrame, n_features: int |
     pairs = click_pairs(accepted)
     looked = pairs.join(_lookup_side(dictionary.select("feature_id", "value", "idx"), size),
                         ["feature_id", "value"], "left")
+    if strict:
+        unknown = F.format_string("feature %s has no index for value '%s'", F.col("feature_id").cast("string"), F.col("value"))
+        looked = looked.withColumn("idx", F.when(F.col("idx").isNull(), F.raise_error(unknown)).otherwise(F.col("idx")))
     per_line = looked.groupBy("line_id", "label").agg(F.sort_array(F.collect_set("idx")).alias("indices"))
     return per_line.select(
         "line_id", F.col("label").cast("double").alias("label"), "indices",
@@ -116,8 +123,8 @@ def token_buckets(accepted: DataFrame, n_buckets: int = HASH_BUCKETS) -> DataFra
 
 
 def feature_cardinality(accepted: DataFrame) -> DataFrame:
-    """Distinct value texts per feature (two-phase: distinct pairs, then a count)."""
-    return distinct_features(accepted).groupBy("feature_id").agg(F.count("*").alias("n_values"))
+    """Distinct value texts per feature (two-phase: distinct pairs, then a count), sorted by feature."""
+    return distinct_features(accepted).groupBy("feature_id").agg(F.count("*").alias("n_values")).orderBy("feature_id")
 
 
 def approx_feature_cardinality(accepted: DataFrame, rsd: float = 0.01) -> DataFrame:

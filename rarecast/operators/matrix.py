@@ -43,13 +43,15 @@ def reached_assembly(runs: DataFrame, assembly: DataFrame) -> DataFrame:
 def unit_features(runs: DataFrame, assembly: DataFrame, dedup: bool = False) -> DataFrame:
     """One row per passing board that reached assembly, from its earliest run.
 
-    Columns: serial_number, items, version, line, machine, slot, hour.
+    Columns: serial_number, items, version, line, machine, slot, hour.  Runs are
+    reduced to one per board before the join, partly before any shuffle, so a
+    board that is retested all day costs no more than others.
     """
     keep = ["serial_number", "test_start_time", "items", "version", "line", "machine", "slot", "hour"]
-    boards = reached_assembly(passing_runs(runs), assembly).select(*keep)
+    boards = passing_runs(runs).select(*keep)
     if dedup:
         boards = dedup_test_runs(boards)
-    units = one_row_per_unit(boards)
+    units = reached_assembly(one_row_per_unit(boards), assembly)
     return units.select("serial_number", "items", "version", "line", "machine", "slot", "hour")
 
 
@@ -168,11 +170,6 @@ def select_target(matrix: DataFrame, top: dict[str, list[str]],
     return matrix.withColumn("label", label.cast("int"))
 
 
-def split_by_class(matrix: DataFrame, label: str = "y") -> tuple[DataFrame, DataFrame]:
-    """(positives, negatives) of a labelled matrix."""
-    return matrix.where(F.col(label) == 1), matrix.where(F.col(label) == 0)
-
-
 def return_rate_by_meta(units: DataFrame, repairs: DataFrame) -> DataFrame:
     """Boards, returned boards and return rate per (line, machine)."""
     returned = repairs.where(F.col("serial_number").isNotNull()).select("serial_number").distinct() \

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.functions.columns import clamp, clamped_probability, log_loss
+from rarecast.functions.columns import clamped_probability, log_loss
 from rarecast.operators.ordering import global_row_number, global_running_sums
 
 
@@ -156,7 +156,3 @@ def sparse_margin(indices, values, weight_of, intercept: float | None = None):
 
 def probability(margin, bound: float = 20.0):
     return clamped_probability(margin, bound)
-
-
-def clamp_margin(margin, bound: float = 20.0):
-    return clamp(margin, -bound, bound)

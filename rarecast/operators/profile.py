@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 
 from rarecast.functions.columns import aligned_numbers, aligned_values, numeric_value
 
-# Refuse to bring back key lists beyond this size: a measurement map with
-# more distinct names than this is not a fixed test program.
-MAX_KEYS = 100_000
-
-
 def exploded_items(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per (row, key): ``item``, ``raw`` and its number ``value``."""
     e = df.select(*keep, F.explode("items").alias("item", "raw"))
@@ -60,14 +55,11 @@ def coerce_numeric_items(runs: DataFrame, keep: Sequence[str] = ("serial_number"
 
 
 def key_list(df: DataFrame, column: str = "item") -> list[str]:
-    """Bring a bounded list of keys to the driver, sorted by code point.
+    """Bring the distinct keys to the driver, sorted by code point.
 
-    One job: at most ``MAX_KEYS + 1`` distinct keys are fetched, and more than
-    ``MAX_KEYS`` is an error rather than an unbounded collect.
+    Keys name the measurements of a test program; their number does not grow with the data.
     """
-    rows = df.select(column).distinct().limit(MAX_KEYS + 1).collect()
-    if len(rows) > MAX_KEYS:
-        raise ValueError(f"more than {MAX_KEYS} distinct keys")
+    rows = df.select(column).distinct().collect()
     return sorted(r[0] for r in rows if r[0] is not None)
 
 

@@ -16,7 +16,7 @@ from rarecast.operators import metrics as MET
 from rarecast.operators.sampling import weighted_split as _weighted_split
 from rarecast.session import write_table
 from rarecast.sources import tables as T
-from rarecast.sources.text import click_pairs, parse_click_lines as _parse, parse_libsvm
+from rarecast.sources.text import click_pairs, parse_click_lines as _parse, parse_libsvm, set_aside_count
 
 SPLIT_WEIGHTS = (0.8, 0.1, 0.1)
 SPLIT_NAMES = ("train", "validation", "test")
@@ -27,11 +27,17 @@ def accepted_lines(spark: SparkSession, root: str) -> DataFrame:
     return accepted
 
 
+def set_aside_rejected(spark: SparkSession, root: str) -> None:
+    """Write the malformed ad lines, and their count, beside the results."""
+    _, rejected = _parse(T.read_table(spark, root, "ad_log_lines"))
+    rejected = write_table(rejected, spark, "click_lines_rejected")
+    write_table(set_aside_count(rejected), spark, "click_lines_rejected_count", read_back=False)
+
+
 def parse_click_lines(spark: SparkSession, root: str) -> DataFrame:
     """Label and 39 numbered categorical fields per accepted line; rejected lines set aside with a count."""
-    accepted, rejected = _parse(T.read_table(spark, root, "ad_log_lines"))
-    write_table(rejected, spark, "click_lines_rejected", read_back=False)
-    return click_pairs(accepted)
+    set_aside_rejected(spark, root)
+    return click_pairs(accepted_lines(spark, root))
 
 
 def split_lines(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
@@ -55,6 +61,12 @@ def one_hot_points(spark: SparkSession, root: str) -> DataFrame:
     return CAT.one_hot_points(accepted, CAT.one_hot_dictionary(accepted))
 
 
+def one_hot_points_strict(spark: SparkSession, root: str) -> DataFrame:
+    """One-hot vectors in which every pair is encoded: a pair without an index fails the job."""
+    accepted = accepted_lines(spark, root)
+    return CAT.one_hot_points(accepted, CAT.one_hot_dictionary(accepted), strict=True)
+
+
 def hash_features(spark: SparkSession, root: str) -> DataFrame:
     """Each line's (feature, value) tokens hashed into 2^15 buckets with counts."""
     return CAT.hash_features(accepted_lines(spark, root))

@@ -10,7 +10,7 @@ from rarecast.operators import cohorts as C
 from rarecast.operators.profile import item_keys, widen_items
 from rarecast.session import case_sensitive, fresh_path, write_table
 from rarecast.sources import tables as T
-from rarecast.sources.text import parse_fct_extract
+from rarecast.sources.text import parse_fct_extract, set_aside_count
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -18,6 +18,12 @@ def _inputs(spark: SparkSession, root: str):
             T.read_table(spark, root, "repair_records"))
 
 
+def _write_set_aside(set_aside: DataFrame, spark: SparkSession) -> None:
+    """Write the short lines and their count beside the results."""
+    written = write_table(set_aside, spark, "fct_extract_set_aside")
+    write_table(set_aside_count(written), spark, "fct_extract_set_aside_count", read_back=False)
+
+
 def build_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Write the cohorts in one job and return both.
 
@@ -25,6 +31,7 @@ def build_cohorts(spark: SparkSession, root: str) -> DataFrame:
     returned cohort and ``return_label=0`` the clean one, each a folder of its own.
     """
     lines, visits, repairs = _inputs(spark, root)
+    _write_set_aside(parse_fct_extract(lines)[1], spark)
     cohort = C.first_pass_cohorts(lines, visits, repairs)
     written = write_table(cohort, spark, "first_pass_cohorts", partition_by=["return_label"])
     return written.select(*C.COHORT_COLUMNS).withColumn("return_label", F.col("return_label").cast("int"))
@@ -49,7 +56,8 @@ def cohort_csv_export(spark: SparkSession, root: str) -> DataFrame:
     keys = item_keys(cohort)
     wide = widen_items(cohort, keys, keep_after=["return_label"])
     with case_sensitive(spark):
-        (wide.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
+        (wide.write.mode("overwrite").option("header", True).option("quote", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("escape", '"')
          .option("emptyValue", "").option("nullValue", "").csv(fresh_path(spark, "cohort_csv")))
     return C.csv_lines(cohort, keys)
 
@@ -58,7 +66,7 @@ def parse_fct_extract_lines(spark: SparkSession, root: str) -> DataFrame:
     """Tab-separated extract lines as named columns; short lines are set aside with a count."""
     lines = T.read_table(spark, root, "fct_extract_lines")
     parsed, set_aside = parse_fct_extract(lines)
-    write_table(set_aside, spark, "fct_extract_set_aside")
+    _write_set_aside(set_aside, spark)
     return parsed
 
 

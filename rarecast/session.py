@@ -8,7 +8,6 @@ written there survives the loss of any executor and cuts long lineages.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from contextlib import contextmanager

@@ -4,7 +4,6 @@ import math
 import random
 
 import numpy as np
-import pytest
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F

@@ -31,3 +31,16 @@ def test_rank_has_no_single_partition_sort_of_rows(spark, small_root):
     # row-level numbering ran per range (before the checkpoint); the only
     # single-partition exchange left is over the per-range totals
     assert plan.count("SinglePartition") <= 1
+
+
+def test_runs_shrink_to_one_per_board_before_the_first_shuffle(spark, small_root):
+    from rarecast.operators import matrix as M
+    from rarecast.sources import tables as T
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(M.unit_features(T.read_table(spark, small_root, "test_runs"), T.read_table(spark, small_root, "assembly_scans")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    below = plan[:plan.index("test_result")]  # from the result down to the filter on the runs
+    assert "partial_" in below[below.rindex("Exchange"):]

@@ -2,7 +2,6 @@
 
 import tempfile
 
-from pyspark.sql import functions as F
 
 from rarecast.sources.schemas import REPAIR_RECORDS, TEST_RUNS
 from rarecast.streaming import ingest
