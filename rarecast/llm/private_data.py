@@ -54,7 +54,7 @@ def mod97(account: Column) -> Column:
         code = F.ascii(c)
         return F.when(code >= 65, rest * 100 + code - 55).otherwise(rest * 10 + code - 48) % 97
 
-    return F.aggregate(F.split(moved, "(?!^)"), F.lit(0), step) == 1
+    return F.aggregate(F.split(moved, "(?<=.)(?=.)"), F.lit(0), step) == 1
 
 
 @dataclass(frozen=True)
