@@ -54,7 +54,7 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def one_row_per_unit(runs: DataFrame, key: str = "serial_number",
-                     order_by: str = "test_start_time") -> DataFrame:
-    """One row per board: its earliest run by ``order_by``; ties resolved by content."""
-    return keep_one_per_key(runs, [key], [F.col(order_by)])
+def one_row_per_unit(runs: DataFrame, key: str = "serial_number", order_by: str = "test_start_time",
+                     prefer: Sequence[Column] = ()) -> DataFrame:
+    """One row per board: its earliest run by ``order_by``; ties go by ``prefer``, then by content."""
+    return keep_one_per_key(runs, [key], [F.col(order_by), *(c.alias(f"_prefer_{i}") for i, c in enumerate(prefer))])

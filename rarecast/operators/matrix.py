@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rarecast.functions.columns import keyed_bucket
-from rarecast.operators.dedup import dedup_test_runs, one_row_per_unit
+from rarecast.operators.dedup import one_row_per_unit
 
 # Test results that count as a pass in the test log (exact text, no folding).
 PASS_RESULTS = ("PASS", "Pass")
@@ -40,19 +40,26 @@ def reached_assembly(runs: DataFrame, assembly: DataFrame) -> DataFrame:
     return runs.join(seen, "serial_number", "left_semi")
 
 
-def unit_features(runs: DataFrame, assembly: DataFrame, dedup: bool = False) -> DataFrame:
+def unit_features(runs: DataFrame, assembly: DataFrame, keep_start: bool = False) -> DataFrame:
     """One row per passing board that reached assembly, from its earliest run.
 
-    Columns: serial_number, items, version, line, machine, slot, hour.  Runs are
-    reduced to one per board before the join, partly before any shuffle, so a
-    board that is retested all day costs no more than others.
+    Columns: serial_number, items, version, line, machine, slot, hour, and with
+    ``keep_start`` test_start_time.  Among
+    equally early runs, one with measurements wins.  Runs are reduced to one
+    per board before the join, partly before any shuffle, so a board that is
+    retested all day costs no more than others.
     """
-    keep = ["serial_number", "test_start_time", "items", "version", "line", "machine", "slot", "hour"]
-    boards = passing_runs(runs).select(*keep)
-    if dedup:
-        boards = dedup_test_runs(boards)
-    units = reached_assembly(one_row_per_unit(boards), assembly)
-    return units.select("serial_number", "items", "version", "line", "machine", "slot", "hour")
+    boards = passing_runs(runs).select("serial_number", "test_start_time", "items", "version", "line", "machine",
+                                       "slot", "hour")
+    units = reached_assembly(one_row_per_unit(boards, prefer=[F.col("items").isNull()]), assembly)
+    return units if keep_start else units.drop("test_start_time")
+
+
+def narrow_units(runs: DataFrame, assembly: DataFrame) -> DataFrame:
+    """The boards of :func:`unit_features` with ``has_items`` in place of their measurement maps."""
+    first = F.min(F.struct("test_start_time", F.col("items").isNull().alias("no_items")))
+    units = passing_runs(runs).groupBy("serial_number").agg((~first["no_items"]).alias("has_items"))
+    return reached_assembly(units, assembly)
 
 
 def label_units(units: DataFrame, repairs: DataFrame) -> DataFrame:
@@ -62,9 +69,8 @@ def label_units(units: DataFrame, repairs: DataFrame) -> DataFrame:
     """
     tickets = repairs.select("serial_number", "check_in_code", "fail_location",
                              F.lit(1).alias("_ticket"))
-    joined = units.select("serial_number", "items").join(tickets, "serial_number", "left")
-    return joined.select("serial_number", "items", "check_in_code", "fail_location",
-                         F.col("_ticket").isNotNull().cast("int").alias("y"))
+    joined = units.join(tickets, "serial_number", "left")
+    return joined.withColumn("y", F.col("_ticket").isNotNull().cast("int")).drop("_ticket")
 
 
 def top_symptoms(labelled: DataFrame, k: int = 4) -> DataFrame:
@@ -75,7 +81,7 @@ def top_symptoms(labelled: DataFrame, k: int = 4) -> DataFrame:
     Each top-k is a per-partition top-k merged once (no global sort).
     """
     population = labelled.where(
-        (F.col("y") == 1) & F.col("serial_number").isNotNull() & F.col("items").isNotNull()
+        (F.col("y") == 1) & F.col("serial_number").isNotNull() & F.col("has_items")
         & F.col("check_in_code").isNotNull() & F.col("fail_location").isNotNull())
     parts = []
     for column, _ in SYMPTOM_COLUMNS:
@@ -115,9 +121,15 @@ def add_bucket(df: DataFrame, seed: int = 42, key: str = "serial_number") -> Dat
     return df.withColumn("bucket", keyed_bucket(f"{BUCKET_SALT}:{seed}", F.col(key)))
 
 
-def labelled_units(runs: DataFrame, assembly: DataFrame, repairs: DataFrame, dedup: bool = True) -> DataFrame:
-    """Boards with their earliest run's items, one row per repair ticket, and ``y``."""
-    return label_units(unit_features(runs, assembly, dedup=dedup), repairs)
+def labelled_units(runs: DataFrame, assembly: DataFrame, repairs: DataFrame, with_items: bool = True) -> DataFrame:
+    """Boards that reached assembly, one row per repair ticket, with ``y`` and ``has_items``.
+
+    Without ``with_items`` no measurement map is shuffled or returned.
+    """
+    if not with_items:
+        return label_units(narrow_units(runs, assembly), repairs)
+    units = unit_features(runs, assembly).select("serial_number", "items", F.col("items").isNotNull().alias("has_items"))
+    return label_units(units, repairs)
 
 
 def finish_matrix(labelled: DataFrame, k: int = 4, seed: int = 42) -> tuple[DataFrame, DataFrame]:
@@ -130,18 +142,19 @@ def finish_matrix(labelled: DataFrame, k: int = 4, seed: int = 42) -> tuple[Data
     top = legend_values(legend)
     matrix = add_bucket(add_indicators(labelled, top, k), seed)
     flags = [f"{p}_{i}" for _, p in SYMPTOM_COLUMNS for i in range(1, k + 1)]
-    ordered = ["serial_number", "items", "check_in_code", "fail_location", "y", *flags, "bucket"]
+    items = [c for c in ("items",) if c in labelled.columns]
+    ordered = ["serial_number", *items, "check_in_code", "fail_location", "y", *flags, "bucket"]
     return matrix.select(*ordered), legend
 
 
 def return_matrix(runs: DataFrame, assembly: DataFrame, repairs: DataFrame, k: int = 4,
-                  seed: int = 42, dedup: bool = True) -> tuple[DataFrame, DataFrame]:
+                  seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Build the labelled matrix and its symptom legend from already-filtered inputs.
 
     Returns ``(matrix, legend)``.  The legend is tiny and is computed first;
     the matrix embeds its values as literals, so no join to it is needed.
     """
-    return finish_matrix(labelled_units(runs, assembly, repairs, dedup), k, seed)
+    return finish_matrix(labelled_units(runs, assembly, repairs), k, seed)
 
 
 def select_target(matrix: DataFrame, top: dict[str, list[str]],
@@ -179,3 +192,26 @@ def return_rate_by_meta(units: DataFrame, repairs: DataFrame) -> DataFrame:
         F.count("*").alias("n_boards"),
         F.count("_returned").alias("n_returned"))
     return out.withColumn("return_rate", F.col("n_returned").cast("double") / F.col("n_boards"))
+
+
+def return_rate_by_age(assembly: DataFrame, repairs: DataFrame, weeks: Sequence[int]) -> DataFrame:
+    """Boards, returned boards and return rate per assembly month and age in weeks.
+
+    A board is assembled on its first day in ``assembly`` and returns with its
+    first ticket from that day on.  It counts for an age only if the tickets
+    reach that far, so all boards of a row were watched equally long.
+    """
+    boards = assembly.groupBy(F.col("mlb_sn").alias("serial_number")).agg(F.min("day").alias("day")) \
+        .withColumn("assembled", F.col("day").try_cast("date"))
+    dates = repairs.select("serial_number", F.substring("add_date", 1, 10).try_cast("date").alias("returned"))
+    horizon = dates.agg(F.max("returned").alias("horizon"))
+    # a board has few distinct return dates however often its tickets repeat
+    seen = boards.join(dates.distinct(), "serial_number", "left").groupBy("serial_number", "day", "assembled").agg(
+        F.min(F.when(F.col("returned") >= F.col("assembled"), F.datediff("returned", "assembled"))).alias("age"))
+    aged = seen.crossJoin(F.broadcast(horizon)).select(
+        F.substring("day", 1, 7).alias("assembly_month"), "assembled", "horizon", "age",
+        F.explode(F.array(*(F.lit(w) for w in weeks))).alias("weeks"))
+    watched = aged.where(F.datediff("horizon", "assembled") >= 7 * F.col("weeks"))
+    out = watched.groupBy("assembly_month", "weeks").agg(
+        F.count("*").alias("n_boards"), F.count_if(F.col("age") <= 7 * F.col("weeks")).alias("n_returned"))
+    return out.withColumn("return_rate", F.col("n_returned") / F.col("n_boards"))

@@ -72,6 +72,26 @@ def area_under_roc(scored: DataFrame, p: str = "p", label: str = "label") -> flo
     return float(row["s"]) / (row["tp"] * row["tn"])
 
 
+def separation_by_key(df: DataFrame, key: str, value: str, label: str) -> DataFrame:
+    """``key, n_positive, n_negative, auc`` over the rows with a value; every key gets a row.
+
+    ``auc`` is the share of (positive, negative) pairs in which the positive
+    row has the greater value, equal values counting half; NULL without pairs.
+    """
+    known = F.col(value).isNotNull()
+    counts = df.groupBy(F.col(key).alias("_key"), F.col(value).alias("_value")).agg(
+        F.count_if(known & (F.col(label) == 1)).alias("pos"), F.count_if(known & (F.col(label) == 0)).alias("neg"))
+    running = global_running_sums(counts, ["_key", "_value"], ["neg"])
+    # twice the negatives below each positive, still counting those of earlier keys
+    below = 2 * F.col("cum_neg") - F.col("neg")
+    sums = running.groupBy(F.col("_key").alias(key)).agg(
+        F.sum("pos").alias("n_positive"), F.sum("neg").alias("n_negative"),
+        F.sum(F.col("pos").cast("decimal(19,0)") * below).alias("_won"), F.min(F.col("cum_neg") - F.col("neg")).alias("_earlier"))
+    won = F.col("_won") - 2 * F.col("n_positive").cast("decimal(19,0)") * F.col("_earlier")
+    pairs = F.col("n_positive").cast("double") * F.col("n_negative")
+    return sums.select(key, "n_positive", "n_negative", F.when(pairs > 0, won.cast("double") / (2 * pairs)).alias("auc"))
+
+
 def predictions(scored: DataFrame, p: str = "p", threshold: float = 0.5) -> DataFrame:
     return scored.withColumn("prediction", (F.col(p) >= threshold).cast("int"))
 

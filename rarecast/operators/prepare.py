@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecast.functions.columns import array_median, double_array_literal, nan_to_null
+from rarecast.operators.quantiles import exact_quantiles
 
 
 def _positions(df: DataFrame, col: str) -> DataFrame:
@@ -99,8 +100,11 @@ class ColumnImputer:
         self.input_col = input_col
 
     def fit(self, df: DataFrame) -> ColumnImputerModel:
-        agg = F.median("x") if self.strategy == "median" else F.min("x")
-        stats = _positions(df, self.input_col).groupBy("pos").agg(agg.cast("double").alias("fill"))
+        values = _positions(df, self.input_col)
+        if self.strategy == "median":
+            stats = exact_quantiles(values, "pos", "x", [0.5]).select("pos", F.col("q")[0].alias("fill"))
+        else:
+            stats = values.groupBy("pos").agg(F.min("x").alias("fill"))
         return ColumnImputerModel(_collect_stats(stats, ["fill"], _width(df, self.input_col)), self.input_col)
 
 
@@ -113,7 +117,7 @@ class RobustScalerModel(PositionStatsModel):
 class RobustScaler:
     """Centre on the median and divide by the interquartile range (kept as is when it is 0).
 
-    ``exact=True`` uses exact interpolated quartiles (``percentile``);
+    ``exact=True`` uses exact interpolated quartiles;
     ``exact=False`` uses ``percentile_approx`` with rank error below
     1/accuracy, for tables too large for exact per-position quantiles.
     """
@@ -124,9 +128,10 @@ class RobustScaler:
         self.input_col = input_col
 
     def fit(self, df: DataFrame) -> RobustScalerModel:
-        qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-        q = F.percentile("x", qs) if self.exact else F.percentile_approx("x", qs, self.accuracy)
-        stats = _positions(df, self.input_col).groupBy("pos").agg(q.alias("q")).select(
+        values, shares = _positions(df, self.input_col), [0.25, 0.5, 0.75]
+        quartiles = exact_quantiles(values, "pos", "x", shares) if self.exact else \
+            values.groupBy("pos").agg(F.percentile_approx("x", shares, self.accuracy).alias("q"))
+        stats = quartiles.select(
             "pos", F.col("q")[1].cast("double").alias("median"),
             (F.col("q")[2] - F.col("q")[0]).cast("double").alias("iqr"))
         return RobustScalerModel(_collect_stats(stats, ["median", "iqr"], _width(df, self.input_col)),

@@ -67,6 +67,11 @@ def one_hot_points_strict(spark: SparkSession, root: str) -> DataFrame:
     return CAT.one_hot_points(accepted, CAT.one_hot_dictionary(accepted), strict=True)
 
 
+def one_hot_strict(spark: SparkSession, root: str) -> DataFrame:
+    """The dictionary positions of every line's pairs; a pair that the dictionary lacks fails the job."""
+    return one_hot_points_strict(spark, root).select("line_id", "label", "indices", "num_features")
+
+
 def hash_features(spark: SparkSession, root: str) -> DataFrame:
     """Each line's (feature, value) tokens hashed into 2^15 buckets with counts."""
     return CAT.hash_features(accepted_lines(spark, root))

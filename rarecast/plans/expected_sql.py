@@ -83,7 +83,7 @@ def _matrix_ctes(fleet: bool) -> str:
     AND serial_number IN (SELECT mlb_sn FROM assembly_scans
                           WHERE model = 'K41' AND day BETWEEN '2026-03-02' AND '2026-12-31'))"""
     return f"""WITH {runs},
-units AS (SELECT serial_number, arg_min(items IS NULL, test_start_time) AS items_null FROM runs GROUP BY 1),
+units AS (SELECT serial_number, arg_min(items IS NULL, (test_start_time, items IS NULL)) AS items_null FROM runs GROUP BY 1),
 labelled AS (
   SELECT u.serial_number, u.items_null, r.check_in_code, r.fail_location,
          CAST(r.serial_number IS NOT NULL AS INTEGER) AS y
@@ -106,6 +106,53 @@ matrix AS (
   FROM labelled)"""
 
 
+_INDICATORS = ", ".join(
+    f"""COALESCE(CAST(suffix({column}, (SELECT value FROM legend WHERE column_name = '{column}' AND rank = {rank}))
+       AS INTEGER), 0) AS {name}_{rank}"""
+    for column, name in (("check_in_code", "code"), ("fail_location", "location")) for rank in range(1, 5))
+
+RETURN_MATRIX_WITHOUT_ITEMS_SQL = _matrix_ctes(False) + f"""
+SELECT serial_number, check_in_code, fail_location, y, {_INDICATORS}, {_BUCKET} AS bucket FROM labelled
+"""
+
+RETURN_RATE_BY_AGE_SQL = """
+WITH boards AS (SELECT mlb_sn, min(day) AS day FROM assembly_scans GROUP BY 1),
+tickets AS (SELECT serial_number, TRY_CAST(substr(add_date, 1, 10) AS DATE) AS returned FROM repair_records),
+ages AS (
+  SELECT b.mlb_sn, b.day, (SELECT max(returned) FROM tickets) - TRY_CAST(b.day AS DATE) AS watched,
+         min(t.returned - TRY_CAST(b.day AS DATE)) AS age
+  FROM boards b LEFT JOIN tickets t ON t.serial_number = b.mlb_sn AND t.returned >= TRY_CAST(b.day AS DATE)
+  GROUP BY b.mlb_sn, b.day)
+SELECT substr(day, 1, 7) AS assembly_month, weeks, CAST(count(*) AS BIGINT) AS n_boards,
+       CAST(count(*) FILTER (WHERE age <= 7 * weeks) AS BIGINT) AS n_returned,
+       CAST(count(*) FILTER (WHERE age <= 7 * weeks) AS DOUBLE) / count(*) AS return_rate
+FROM ages, (VALUES (4), (8), (12), (16)) AS w(weeks) WHERE watched >= 7 * weeks GROUP BY 1, 2
+"""
+
+GIVEN_MODEL_CURVE_SQL = _matrix_ctes(False) + f""",
+terms AS (SELECT * FROM return_model_terms WHERE model_id = (SELECT max(model_id) FROM return_model_terms)),
+intercept AS (SELECT COALESCE(sum(weight), 0) AS b FROM terms WHERE item = '(intercept)'),
+numbered AS (SELECT row_number() OVER () AS run, * FROM runs),
+entries AS (SELECT run, unnest(map_keys(items)) AS item, unnest(map_values(items)) AS raw FROM numbered),
+present AS (SELECT e.run, t.term_id, {_numeric('e.raw')} AS x FROM entries e JOIN terms t USING (item)),
+medians AS (SELECT run, median(x) AS mid FROM present GROUP BY run),
+margins AS (
+  SELECT m.run, sum(t.weight * (COALESCE(p.x, m.mid) - t.center) / CASE WHEN t.scale = 0 THEN 1 ELSE t.scale END) AS dot
+  FROM medians m CROSS JOIN terms t LEFT JOIN present p ON p.run = m.run AND p.term_id = t.term_id
+  WHERE t.item <> '(intercept)' GROUP BY m.run),
+run_scores AS (
+  SELECT serial_number, test_start_time, round(1 / (1 + exp(-(b + COALESCE(dot, 0)))), 6) AS p
+  FROM numbered LEFT JOIN margins USING (run), intercept),
+boards AS (SELECT serial_number, arg_min(p, (test_start_time, -p)) AS p FROM run_scores GROUP BY 1),
+scored AS (SELECT p, y AS label FROM labelled JOIN boards USING (serial_number)),
+c AS (SELECT p AS threshold, sum(label) AS pos, count(*) AS n FROM scored GROUP BY p),
+cum AS (SELECT threshold, sum(pos) OVER w AS pos, sum(n) OVER w AS n FROM c
+        WINDOW w AS (ORDER BY threshold DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT threshold, CAST(pos AS DOUBLE) / n AS precision, CAST(pos AS DOUBLE) / (SELECT sum(label) FROM scored) AS recall
+FROM cum WHERE threshold >= (SELECT min(p) FROM scored WHERE label = 1)
+UNION ALL SELECT NULL, 1.0, 0.0
+"""
+
 TOP_RETURN_SYMPTOMS_SQL = _matrix_ctes(False) + "\nSELECT * FROM legend"
 
 SELECT_TARGET_SQL = _matrix_ctes(False) + """
@@ -217,6 +264,34 @@ SELECT serial_number, fct_test_time, return_label, CAST(n_all AS DOUBLE) / (n_cl
 FROM cohort JOIN per_class USING (return_label), totals
 """
 
+_COHORT_VALUES = _COHORT_CTES + f""",
+numbered AS (SELECT row_number() OVER () AS row, * FROM cohort),
+entries AS (SELECT n.row, n.return_label, j.key AS item, last(j.value ->> '$' ORDER BY j.id) AS raw
+            FROM numbered n, json_each(n.items) j GROUP BY ALL),
+v AS (SELECT row, return_label, item, {_numeric('raw')} AS value FROM entries)"""
+
+MEASUREMENT_RETURN_SEPARATION_SQL = _COHORT_VALUES + """,
+won AS (SELECT r.item, avg(CASE WHEN r.value > c.value THEN 1.0 WHEN r.value = c.value THEN 0.5 ELSE 0.0 END) AS auc
+        FROM v r JOIN v c ON c.item = r.item AND r.return_label = 1 AND c.return_label = 0
+        WHERE r.value IS NOT NULL AND c.value IS NOT NULL GROUP BY r.item)
+SELECT item, CAST(count(value) FILTER (WHERE return_label = 1) AS BIGINT) AS n_returned,
+       CAST(count(value) FILTER (WHERE return_label = 0) AS BIGINT) AS n_clean, any_value(auc) AS auc
+FROM v LEFT JOIN won USING (item) GROUP BY item
+"""
+
+BOARD_ANOMALIES_SQL = _COHORT_VALUES + """,
+q AS (SELECT item, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM v
+      WHERE return_label = 0 AND value IS NOT NULL GROUP BY item),
+counted AS (
+  SELECT row, count(value) AS n_values,
+         count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) - 1e-9 OR value > q3 + 1.5 * (q3 - q1) + 1e-9) AS n_unusual
+  FROM v JOIN q USING (item) GROUP BY row)
+SELECT serial_number, fct_test_time, return_label, CAST(COALESCE(n_values, 0) AS BIGINT) AS n_values,
+       CAST(COALESCE(n_unusual, 0) AS BIGINT) AS n_unusual,
+       CASE WHEN n_values > 0 THEN CAST(n_unusual AS DOUBLE) / n_values END AS unusual_share
+FROM numbered LEFT JOIN counted USING (row)
+"""
+
 # --------------------------------------------------------------------------- measurement profiles
 
 _ENTRIES = f"""WITH e AS (
@@ -315,6 +390,8 @@ SELECT p.line_id, CAST(p.label AS DOUBLE) AS label, list(d.idx ORDER BY d.idx) A
 FROM pairs p JOIN dict d USING (feature_id, value) GROUP BY p.line_id, p.label
 """
 
+ONE_HOT_STRICT_SQL = f'SELECT line_id, label, indices, num_features FROM ({ONE_HOT_POINTS_SQL})'
+
 FEATURE_CARDINALITY_SQL = _CLICK_CTES + """
 SELECT feature_id, CAST(count(DISTINCT value) AS BIGINT) AS n_values FROM pairs GROUP BY feature_id
 """

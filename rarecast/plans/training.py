@@ -17,9 +17,14 @@ from rarecast.operators import metrics as MET
 from rarecast.operators import models as MOD
 from rarecast.operators import sampling as S
 from rarecast.operators import svm as SVM
+from rarecast.functions.columns import aligned_numbers, double_array_literal, sigmoid
+from rarecast.operators import matrix as M
+from rarecast.operators.prepare import RowMedianImputer
+from rarecast.operators.profile import final_keys, profile_items
 from rarecast.plans.features import profiled_final_keys
-from rarecast.plans.returns import build_return_matrix
+from rarecast.plans.returns import board_runs, build_return_matrix
 from rarecast.session import fresh_path, recall, remember, write_table
+from rarecast.sources import tables as T
 
 KEEP = ["serial_number", "label"]
 
@@ -143,3 +148,81 @@ def score_and_report(spark: SparkSession, root: str, ratio: float = 0.01) -> Dat
     write_table(MET.per_class_report(scored, "label", "prediction"), spark, "score_and_report_classes",
                 read_back=False)
     return MET.precision_recall_curve(scored, "probability", "label")
+
+
+INTERCEPT = "(intercept)"
+
+
+def linear_probability(rows: DataFrame, terms: list, keep: list[str]) -> DataFrame:
+    """``p`` of each row's ``items`` under a logistic model given as (item, center, scale, weight) terms.
+
+    A missing measurement takes the median of the row's present ones; a row
+    without any gets the intercept alone.
+    """
+    intercept = float(sum(t["weight"] for t in terms if t["item"] == INTERCEPT))
+    terms = sorted((t for t in terms if t["item"] != INTERCEPT), key=lambda t: t["item"])
+    keys = sorted({t["item"] for t in terms})
+    values = aligned_numbers(F.col("items"), keys)
+    if len(keys) < len(terms):  # a measurement with several terms counts once for each
+        repeats = F.array(*(F.lit(sum(t["item"] == key for t in terms)) for key in keys))
+        values = F.flatten(F.zip_with(values, repeats, lambda x, n: F.array_repeat(x, n)))
+    filled = RowMedianImputer("x").transform(rows.select(*keep, values.alias("x")))
+    centred = F.zip_with("x", double_array_literal([t["center"] for t in terms]), lambda x, c: x - c)
+    slopes = double_array_literal([t["weight"] / (t["scale"] or 1.0) for t in terms])
+    parts = F.zip_with(centred, slopes, lambda x, w: x * w)
+    margin = F.aggregate(parts, F.lit(intercept), lambda total, x: total + F.coalesce(x, F.lit(0.0)))
+    return filled.select(*keep, F.round(sigmoid(margin), 6).alias("p"))
+
+
+def score_with_given_model(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall at every threshold of the latest exported return model over all labelled boards.
+
+    Writes the scored rows and the per-class report.  Every run is scored where
+    it is read, so no measurement is shuffled; a board keeps the highest
+    probability of its earliest runs.
+    """
+    models = T.read_table(spark, root, "return_model_terms")
+    latest = models.agg(F.max("model_id").alias("model_id"))
+    terms = models.join(F.broadcast(latest), "model_id").collect()  # one for each measurement name
+    runs, assembly = board_runs(spark, root)
+    scored = linear_probability(M.passing_runs(runs), terms, ["serial_number", "test_start_time"])
+    first = F.min(F.struct("test_start_time", (-F.col("p")).alias("p")))
+    boards = M.reached_assembly(scored.groupBy("serial_number").agg((-first["p"]).alias("p")), assembly)
+    rows = M.label_units(boards, T.read_table(spark, root, "repair_records")).select(
+        "serial_number", "y", (F.col("p") >= 0.5).cast("int").alias("prediction"), F.col("p").alias("probability"))
+    rows = write_table(rows, spark, "given_model_scored")
+    write_table(MET.per_class_report(rows, "y", "prediction"), spark, "given_model_classes", read_back=False)
+    curve = MET.precision_recall_curve(rows, "probability", "y")
+    return curve.where(F.col("recall").isNotNull())  # without returned boards only the end point is defined
+
+
+def return_model_backtest(spark: SparkSession, root: str, c: float = 0.1, tol: float = 1e-4) -> DataFrame:
+    """Each month, train on what was known by then, score that month's boards, compare with later returns.
+
+    Saves every month's model and scored boards.
+    """
+    runs, assembly = board_runs(spark, root)
+    first = F.min("add_date").alias("first_ticket")
+    tickets = T.read_table(spark, root, "repair_records").groupBy("serial_number").agg(first)
+    boards = M.unit_features(runs, assembly, keep_start=True).join(tickets, "serial_number", "left").select(
+        "serial_number", "items", F.substring("test_start_time", 1, 7).alias("month"), "first_ticket")
+    boards = write_table(boards, spark, "backtest_boards")
+    months = sorted(r[0] for r in boards.select("month").distinct().collect())
+    results = []
+    for month in months[1:]:
+        known = F.coalesce(F.col("first_ticket") < F.lit(f"{month}-01"), F.lit(False)).cast("int")
+        train = boards.where(F.col("month") < month).withColumn("label", known)
+        test = boards.where(F.col("month") == month).withColumn("label", F.col("first_ticket").isNotNull().cast("int"))
+        sizes = [df.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first() for df in (train, test)]
+        auc = None
+        if 0 < sizes[0][1] < sizes[0][0]:
+            prepared = MOD.prepare_return_features(train, final_keys(profile_items(train)))
+            rows = MOD.right_sized(MOD.with_balanced_weights(prepared.vectors(train, KEEP), "label"))
+            model = MOD.ReturnModel("logistic", prepared, MOD.l1_logistic(c, tol, MOD.weight_total(rows)).fit(rows))
+            rows.unpersist()
+            model.save(spark, fresh_path(spark, f"backtest_model_{month}"))
+            scored = write_table(model.score(test, KEEP), spark, f"backtest_scored_{month}")
+            auc = MET.area_under_roc(scored, "probability", "label")
+        results.append((month, *sizes[0], *sizes[1], auc))
+    return spark.createDataFrame(results, "month string, n_train bigint, n_train_returned bigint, n_test bigint, "
+                                          "n_returned bigint, auc double")

@@ -78,6 +78,15 @@ SPARSE_POINTS = T.StructType([
     T.StructField("line", S),
 ])
 
+RETURN_MODEL_TERMS = T.StructType([
+    T.StructField("term_id", T.LongType()),
+    T.StructField("model_id", T.LongType()),
+    T.StructField("item", S),
+    T.StructField("center", T.DoubleType()),
+    T.StructField("scale", T.DoubleType()),
+    T.StructField("weight", T.DoubleType()),
+])
+
 TABLES = {
     "test_runs": TEST_RUNS,
     "station_visits": STATION_VISITS,
@@ -86,4 +95,5 @@ TABLES = {
     "fct_extract_lines": TEXT_LINES,
     "ad_log_lines": AD_LOG_LINES,
     "sparse_points": SPARSE_POINTS,
+    "return_model_terms": RETURN_MODEL_TERMS,
 }

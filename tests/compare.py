@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["test_runs", "fct_extract_lines", "station_visits", "assembly_scans", "repair_records",
-          "ad_log_lines", "sparse_points"]
+          "ad_log_lines", "sparse_points", "return_model_terms"]
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff, duckdb_rows
-from rarecast.plans import clicks, cohorts, features, io, expected_sql, returns
+from rarecast.plans import boards, clicks, cohorts, expected_sql, features, io, returns, training
 
 CASES = [
     (returns.scan_assembly_stage, expected_sql.SCAN_ASSEMBLY_STAGE_SQL),
@@ -11,6 +11,12 @@ CASES = [
     (returns.scan_repairs, expected_sql.SCAN_REPAIRS_SQL),
     (cohorts.triage_repairs, expected_sql.TRIAGE_REPAIRS_SQL),
     (returns.top_return_symptoms, expected_sql.TOP_RETURN_SYMPTOMS_SQL),
+    (returns.return_matrix_without_items, expected_sql.RETURN_MATRIX_WITHOUT_ITEMS_SQL),
+    (returns.return_rate_by_age, expected_sql.RETURN_RATE_BY_AGE_SQL),
+    (training.score_with_given_model, expected_sql.GIVEN_MODEL_CURVE_SQL),
+    (boards.measurement_return_separation, expected_sql.MEASUREMENT_RETURN_SEPARATION_SQL),
+    (boards.board_anomalies, expected_sql.BOARD_ANOMALIES_SQL),
+    (clicks.one_hot_strict, expected_sql.ONE_HOT_STRICT_SQL),
     (returns.select_target, expected_sql.SELECT_TARGET_SQL),
     (returns.sample_negatives, expected_sql.SAMPLE_NEGATIVES_SQL),
     (returns.undersample_ratio, expected_sql.UNDERSAMPLE_RATIO_SQL),
