@@ -10,7 +10,8 @@ the weights of the step that first met them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -27,16 +28,20 @@ def margin(features: Column, weights: np.ndarray) -> Column:
     return F.aggregate(products, F.lit(float(weights[-1])), lambda total, x: total + x)
 
 
+#: Rows that are turned into one array.
+BLOCK_ROWS = 4096
+
+
 def _blocks(rows):
     """The rows of a partition as arrays: features with a constant 1, labels of -1 and 1, folds."""
-    rows = [(r[0], r[1], r[2]) for r in rows]
-    if rows:
-        x = np.array([r[0] for r in rows], float)
-        yield (np.hstack([x, np.ones((len(x), 1))]), np.where(np.array([r[1] for r in rows]) == 1, 1.0, -1.0),
-               np.array([r[2] for r in rows]))
+    while part := list(islice(rows, BLOCK_ROWS)):
+        x = np.array([r[0] for r in part], float)
+        yield (np.hstack([x, np.ones((len(x), 1))]), np.where(np.array([r[1] for r in part]) == 1, 1.0, -1.0),
+               np.array([r[2] for r in part]))
 
 
-def _add(a: list, b: list) -> list:
+def add_sums(a: list, b: list) -> list:
+    """Add up the sums of two blocks, point by point."""
     return [tuple(x + y for x, y in zip(p, q)) for p, q in zip(a, b)]
 
 
@@ -84,22 +89,39 @@ def _solve(blocks, fits: list[_Fit]) -> None:
                 out.append((float(weight @ gap ** 2), -2 * (weight * gap * y[near]) @ part, 2 * (part.T * weight) @ part))
             return out
 
-        for fit, found in zip(active, blocks.map(sums).treeReduce(_add)):
+        for fit, found in zip(active, blocks.map(sums).treeReduce(add_sums)):
             fit.advance(*found)
 
 
-def _class_weights(counts: dict, fold) -> tuple[float, float]:
+def class_weights(counts: dict, fold) -> tuple[float, float]:
     """Weights that give both classes of the training part equal totals."""
     n = [sum(k for (f, label), k in counts.items() if f != fold and label == value) for value in (0, 1)]
     return tuple(sum(n) / (2 * max(k, 1)) for k in n)
 
 
-def _cached(mapped: DataFrame):
+def cached_blocks(mapped: DataFrame):
+    """The cached arrays of ``features``, ``label`` and ``fold``, and the rows of each fold and label."""
     blocks = mapped.select("features", "label", "fold").rdd.mapPartitions(_blocks).cache()
     counts = {(r["fold"], r["label"]): r["count"] for r in mapped.groupBy("fold", "label").count().collect()}
     return blocks, counts
 
 
+def fold_precision(blocks, models: list[tuple[Hashable, int, np.ndarray]]) -> dict:
+    """Class-1 precision of each (point, fold, weights) on its held-out fold, by point and fold; 0 if it predicts no 1."""
+    if not models:
+        return {}
+    weights = np.column_stack([w for _, _, w in models])
+    held_out = np.array([fold for _, fold, _ in models])
+
+    def hits(block):
+        x, y, folds = block
+        said = (x @ weights > 0) & (folds[:, None] == held_out)
+        return [(said[y > 0].sum(0), said.sum(0))]
+
+    right, said = blocks.map(hits).treeReduce(add_sums)[0]
+    return {(point, fold): r / s if s else 0.0 for (point, fold, _), r, s in zip(models, right.tolist(), said.tolist())}
+
+
 def grid_search_svm(arrays: DataFrame, width: int, cs: Sequence[float] = SVM_CS, gammas: Sequence[float] = SVM_GAMMAS,
                     tols: Sequence[float] = SVM_TOLS, n_components: int = 128, seed: int = 7):
     """Grid search of the balanced SVM on random Fourier features by class-1 precision over the folds.
@@ -113,22 +135,17 @@ def grid_search_svm(arrays: DataFrame, width: int, cs: Sequence[float] = SVM_CS,
     results, weights = [], {}
     for gamma in gammas:
         mapped = arrays.withColumn("features", rff_column(F.col("features"), *rff_params(width, gamma, n_components, seed)))
-        blocks, counts = _cached(mapped)
+        blocks, counts = cached_blocks(mapped)
         folds = sorted({fold for fold, _ in counts})
-        fits = [_Fit(fold, c, _class_weights(counts, fold), n_components + 1, tols) for fold in folds for c in cs]
+        fits = [_Fit(fold, c, class_weights(counts, fold), n_components + 1, tols) for fold in folds for c in cs]
         _solve(blocks, fits)
         models = [(fit.fold, fit.c, tol, w) for fit in fits for tol, w in fit.solved.items()]
-
-        def hits(block, models=models):
-            x, y, folds = block
-            return [(int(((said := (x @ w > 0) & (folds == fold)) & (y > 0)).sum()), int(said.sum())) for fold, _, _, w in models]
-
-        precision = {m[:3]: right / said if said else 0.0 for m, (right, said) in zip(models, blocks.map(hits).treeReduce(_add))}
+        precision = fold_precision(blocks, [((c, tol), fold, w) for fold, c, tol, w in models])
         blocks.unpersist()
         for c in cs:
             for tol in tols:
                 results.append({"c": c, "gamma": gamma, "tol": tol,
-                                "mean_precision": float(np.mean([precision[fold, c, tol] for fold in folds]))})
+                                "mean_precision": float(np.mean([precision[(c, tol), fold] for fold in folds]))})
         weights |= {(c, gamma, tol, fold): w for fold, c, tol, w in models}
     best = max(results, key=lambda r: (r["mean_precision"], r["c"], r["gamma"], r["tol"]))
     point = (best["c"], best["gamma"], best["tol"])
@@ -137,8 +154,8 @@ def grid_search_svm(arrays: DataFrame, width: int, cs: Sequence[float] = SVM_CS,
 
 def fit_best(mapped: DataFrame, best: dict) -> np.ndarray:
     """Weights of one grid point fitted on all rows of ``mapped``."""
-    blocks, counts = _cached(mapped)
-    fit = _Fit(-1, best["c"], _class_weights(counts, -1), len(mapped.first()["features"]) + 1, [best["tol"]])
+    blocks, counts = cached_blocks(mapped)
+    fit = _Fit(-1, best["c"], class_weights(counts, -1), len(mapped.first()["features"]) + 1, [best["tol"]])
     _solve(blocks, [fit])
     blocks.unpersist()
     return fit.solved[best["tol"]]

@@ -10,6 +10,7 @@ training rows.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from rarecast.operators import metrics as MET
 from rarecast.operators import models as MOD
 from rarecast.operators import sampling as S
 from rarecast.operators import svm as SVM
+from rarecast.operators.logistic import grid_search_logistic
 from rarecast.functions.columns import aligned_numbers, double_array_literal, sigmoid
 from rarecast.operators import matrix as M
 from rarecast.operators.prepare import RowMedianImputer
@@ -27,6 +29,8 @@ from rarecast.session import fresh_path, recall, remember, write_table
 from rarecast.sources import tables as T
 
 KEEP = ["serial_number", "label"]
+#: Ensemble members that are fitted side by side.
+ENSEMBLE_FITS = 5
 
 
 def training_split(spark: SparkSession, root: str, ratio: float = 0.1, iterative: bool = False) -> DataFrame:
@@ -48,14 +52,14 @@ def _folded(train: DataFrame) -> DataFrame:
 
 def fit_logistic(spark: SparkSession, train: DataFrame, prepared: MOD.PreparedFeatures):
     """Grid search the balanced L1 logistic model, refit the best point on all training rows."""
-    vectors = MOD.right_sized(prepared.vectors(_folded(train), ["serial_number", "label", "fold"]))
+    arrays = MOD.right_sized(prepared.arrays(_folded(train), ["serial_number", "label", "fold"]))
     try:
-        results, best = MOD.grid_search_logistic(vectors)
-        full = MOD.right_sized(MOD.with_balanced_weights(vectors, "label"))
+        results, best = grid_search_logistic(arrays, prepared.width)
+        full = MOD.right_sized(MOD.with_balanced_weights(arrays.withColumn("features", array_to_vector("features")), "label"))
         clf = MOD.l1_logistic(best["c"], best["tol"], MOD.weight_total(full)).fit(full)
         full.unpersist()
     finally:
-        vectors.unpersist()
+        arrays.unpersist()
     return MOD.ReturnModel("logistic", prepared, clf), results, best
 
 
@@ -150,6 +154,38 @@ def score_and_report(spark: SparkSession, root: str, ratio: float = 0.01) -> Dat
     return MET.precision_recall_curve(scored, "probability", "label")
 
 
+def slice_ensemble(spark: SparkSession, root: str, members: int = 10) -> DataFrame:
+    """Probabilities of return models that share the returned boards but no clean board, and their mean.
+
+    Member b learns from the train side's returned boards and its clean boards
+    of bucket b.  A member whose rows lack a class gives NULL and doesn't count
+    in the mean.  Saves every member for later scoring.
+    """
+    matrix, _ = build_return_matrix(spark, root)
+    rows = S.holdout_split(matrix.select("serial_number", "y", "bucket", "items"), 0.3, seed=0)
+    rows = write_table(rows.withColumn("label", F.col("y")), spark, "ensemble_rows")
+    keys = profiled_final_keys(spark, root)
+
+    def fit(member: int) -> MOD.ReturnModel | None:
+        train = S.undersample_slice(rows.where(F.col("split") == "train"), member / 100)
+        if train.select("label").distinct().count() < 2:
+            return None
+        model, _, _ = fit_logistic(spark, train, MOD.prepare_return_features(train, keys))
+        model.save(spark, fresh_path(spark, f"ensemble_member_{member}"))
+        return model
+
+    scored, probabilities = rows, [f"p_{member}" for member in range(1, members + 1)]
+    for name, model in zip(probabilities, MOD.fit_many(fit, range(1, members + 1), ENSEMBLE_FITS)):
+        if model is None:
+            scored = scored.withColumn(name, F.lit(None).cast("double"))
+        else:  # every member reads the row where it is, so no measurement is shuffled
+            scored = model.score(scored, scored.columns).drop("prediction").withColumnRenamed("probability", name)
+    known = F.array_compact("member_p")
+    mean = F.aggregate(known, F.lit(0.0), lambda total, p: total + p) / F.nullif(F.size(known), F.lit(0))
+    return write_table(scored.select("serial_number", "y", "split", F.array(*probabilities).alias("member_p"))
+                       .withColumn("p", mean), spark, "ensemble_scored")
+
+
 INTERCEPT = "(intercept)"
 
 

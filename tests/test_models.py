@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from rarecast.operators import metrics as MET
 from rarecast.operators import models as MOD
 from rarecast.operators import svm as SVM
+from rarecast.operators.logistic import fit_grid, grid_search_logistic
+from rarecast.operators.svm import cached_blocks, fold_precision
 
 
 def _rings(spark, n=600, seed=3):
@@ -96,6 +98,37 @@ def test_click_sgd_beats_baseline_on_planted_signal(spark):
     assert auc > 0.75
 
 
-def test_class1_precision_is_zero_without_predicted_positives(spark):
-    df = spark.createDataFrame([(1, 0), (0, 0)], "label int, prediction int")
-    assert MOD.class1_precision(df) == 0.0
+def _planted(spark, n=600, width=12):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(n, width))
+    y = (2 * x[:, 0] - x[:, 1] + rng.normal(size=n) > 1.5).astype(int)
+    rows = [(int(label), i % 3, row.tolist()) for i, (label, row) in enumerate(zip(y, x))]
+    return x, y, spark.createDataFrame(rows, "label int, fold int, features array<double>").repartition(3)
+
+
+def test_logistic_grid_reaches_the_loss_of_single_fits(spark):
+    x, y, data = _planted(spark)
+    weight = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
+
+    def loss(w, b, c):
+        return np.abs(w).sum() + c * (weight * np.logaddexp(0, -np.where(y == 1, 1, -1) * (x @ w + b))).sum()
+
+    blocks, counts = cached_blocks(data)
+    vectors = MOD.with_balanced_weights(data.withColumn("features", array_to_vector("features")), "label")
+    for (c, _), _, w in fit_grid(blocks, counts, [-1], 12, cs=(10.0, 0.1, 0.01), tols=(1e-5,)):
+        single = MOD.l1_logistic(c, 1e-9, float(len(y))).fit(vectors)
+        assert loss(w[:-1], w[-1], c) <= loss(single.coefficients.toArray(), single.intercept, c) * (1 + 1e-4)
+
+
+def test_logistic_grid_search_finds_planted_signal(spark):
+    _, y, data = _planted(spark)
+    results, best = grid_search_logistic(data, 12)
+    assert len(results) == 35 and best["mean_precision"] > 2 * y.mean()
+    # the strongest penalty leaves no weight, so that nothing is told apart
+    assert next(r for r in results if (r["c"], r["tol"]) == (0.0001, 0.0001))["mean_precision"] < best["mean_precision"]
+
+
+def test_precision_is_zero_without_predicted_positives(spark):
+    data = spark.createDataFrame([(1, 0, [1.0]), (0, 1, [2.0])], "label int, fold int, features array<double>")
+    assert fold_precision(cached_blocks(data)[0], [("a", 0, np.array([-1.0, 0.0])), ("b", 0, np.array([1.0, 0.0]))]) \
+        == {("a", 0): 0.0, ("b", 0): 1.0}
