@@ -10,11 +10,12 @@ the write and the commit changes nothing.
   hour), then anti-joined against the rows already in the table for the same
   load days only (the table is partitioned by load day, so the lookup prunes
   to those partitions) and appended.  A kept row is never rewritten.
-* Repair labels: the set of distinct tickets is the state.  A load adds the
-  tickets not yet seen, and only the boards it touches get their labels
-  recomputed.  Each merge writes a new table version and then records it in
-  a version log; readers use the latest recorded version.  Merging a load
-  twice, or loads out of order, gives the same table.
+* Repair labels: boards are dealt into parts by a hash of their serial.  A load
+  adds the tickets not yet seen to the labels of its boards and rewrites only
+  the parts that hold these boards; of a ticket only a key is kept.  Each merge
+  is recorded in a version log once its files are complete; readers use the
+  latest recorded version of every part.  Merging a load twice, or loads out of
+  order, gives the same table.
 """
 
 from __future__ import annotations
@@ -72,62 +73,69 @@ def read_ingested_runs(spark: SparkSession, table: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- repair labels
 
-TICKET_KEY = "_ticket"
 CUSTOMER_RETURN = "CRB Check In"
+#: Parts of the label table; a table keeps the number it was started with.
+LABEL_PARTS = 64
+LABEL_SCHEMA = "serial_number string, first_add_date string, last_add_date string, n_tickets bigint, crb int"
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+def part_versions(spark: SparkSession, table_dir: str) -> dict[int, int]:
+    """The latest complete version of every part of the label table."""
     log = f"{table_dir}/_versions"
     if not _exists(spark, log):
-        return []
-    return sorted(r[0] for r in spark.read.parquet(log).collect())
+        return {}
+    latest = spark.read.schema("version int, part int").parquet(log).groupBy("part").agg(F.max("version"))
+    return dict(map(tuple, latest.collect()))  # one row for each part
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> int:
-    v = _versions(spark, table_dir)
-    return v[-1] if v else 0
+def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not _exists(spark, path):
+        return spark.createDataFrame([], f"{schema}, version int, part int")
+    return spark.read.schema(f"{schema}, version int, part int").parquet(path)
 
 
-def _ticket_key(df: DataFrame) -> DataFrame:
-    cols = [c for c in df.columns if c != TICKET_KEY]
-    return df.withColumn(TICKET_KEY, F.sha2(F.to_json(F.struct(*cols)), 256))
+def _current_labels(spark: SparkSession, table_dir: str, versions: dict[int, int]) -> DataFrame:
+    """Labels of the listed parts; only the folders of their latest versions are read."""
+    labels = _read_parts(spark, f"{table_dir}/labels", LABEL_SCHEMA)
+    if not versions:
+        return labels.where(F.lit(False))
+    latest = F.create_map(*(F.lit(n) for pair in versions.items() for n in pair))
+    return labels.where(F.col("part").isin(list(versions)) & (F.element_at(latest, F.col("part")) == F.col("version")))
 
 
-def _labels(tickets: DataFrame) -> DataFrame:
-    return tickets.groupBy("serial_number").agg(
-        F.min("add_date").alias("first_add_date"), F.max("add_date").alias("last_add_date"),
-        F.count("*").alias("n_tickets"),
-        F.max((F.col("namec") == CUSTOMER_RETURN).cast("int")).alias("crb"))
+def _write_parts(df: DataFrame, path: str, version: int) -> None:
+    df.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(f"{path}/version={version}")
 
 
-def upsert_repair_load(spark: SparkSession, table_dir: str, load: DataFrame) -> int:
-    """Merge one load of repair tickets into the label table; returns the new version.
+def upsert_repair_load(spark: SparkSession, table_dir: str, load: DataFrame, n_parts: int = LABEL_PARTS) -> int:
+    """Merge one load of repair tickets into the label table; returns the latest version.
 
     Rows with a NULL serial are left out; exact repeats count once.
     """
-    version = latest_version(spark, table_dir)
-    incoming = _ticket_key(load.where(F.col("serial_number").isNotNull())).dropDuplicates([TICKET_KEY])
-    if version:
-        tickets = spark.read.parquet(f"{table_dir}/tickets/v={version}")
-        labels = spark.read.parquet(f"{table_dir}/labels/v={version}")
-        fresh = incoming.join(tickets.select(TICKET_KEY), TICKET_KEY, "left_anti").persist()
-    else:
-        tickets = labels = None
-        fresh = incoming.persist()
+    versions = part_versions(spark, table_dir)
+    version = max(versions.values(), default=0)
+    part = F.pmod(F.xxhash64("serial_number"), F.lit(n_parts)).cast("int")
+    key = F.sha2(F.to_json(F.struct(*load.columns)), 256)
+    incoming = load.where(F.col("serial_number").isNotNull()).select(
+        "serial_number", "add_date", (F.col("namec") == CUSTOMER_RETURN).cast("int").alias("crb"),
+        part.alias("part"), key.alias("ticket")).dropDuplicates(["ticket"])
+    seen = _read_parts(spark, f"{table_dir}/tickets", "ticket string").where(F.col("version") <= version)
+    fresh = incoming.join(seen.select("part", "ticket"), ["part", "ticket"], "left_anti").persist()
     try:
-        if version and fresh.limit(1).count() == 0:
+        touched = [r[0] for r in fresh.select("part").distinct().collect()]
+        if not touched:
             return version
-        nxt = version + 1
-        all_tickets = fresh if tickets is None else tickets.unionByName(fresh)
-        all_tickets.write.mode("overwrite").parquet(f"{table_dir}/tickets/v={nxt}")
-        all_tickets = spark.read.parquet(f"{table_dir}/tickets/v={nxt}")
-        touched = fresh.select("serial_number").distinct()
-        recomputed = _labels(all_tickets.join(touched, "serial_number", "left_semi"))
-        kept = labels.join(touched, "serial_number", "left_anti") if labels is not None else None
-        new_labels = recomputed if kept is None else kept.unionByName(recomputed)
-        new_labels.write.mode("overwrite").parquet(f"{table_dir}/labels/v={nxt}")
-        spark.createDataFrame([(nxt,)], "version int").write.mode("append").parquet(f"{table_dir}/_versions")
-        return nxt
+        _write_parts(fresh.select("ticket", "part"), f"{table_dir}/tickets", version + 1)
+        before = _current_labels(spark, table_dir, {p: v for p, v in versions.items() if p in touched})
+        added = fresh.select("serial_number", F.col("add_date").alias("first_add_date"),
+                             F.col("add_date").alias("last_add_date"), F.lit(1).cast("bigint").alias("n_tickets"), "crb", "part")
+        merged = before.drop("version").unionByName(added).groupBy("part", "serial_number").agg(
+            F.min("first_add_date").alias("first_add_date"), F.max("last_add_date").alias("last_add_date"),
+            F.sum("n_tickets").alias("n_tickets"), F.max("crb").alias("crb"))
+        _write_parts(merged, f"{table_dir}/labels", version + 1)
+        spark.createDataFrame([(version + 1, p) for p in touched], "version int, part int").coalesce(1) \
+            .write.mode("append").parquet(f"{table_dir}/_versions")
+        return version + 1
     finally:
         fresh.unpersist()
 
@@ -143,8 +151,4 @@ def start_repair_label_stream(spark: SparkSession, source: str, schema: StructTy
 
 
 def read_repair_labels(spark: SparkSession, table_dir: str) -> DataFrame:
-    v = latest_version(spark, table_dir)
-    if not v:
-        return spark.createDataFrame([], "serial_number string, first_add_date string, last_add_date string, "
-                                         "n_tickets bigint, crb int")
-    return spark.read.parquet(f"{table_dir}/labels/v={v}")
+    return _current_labels(spark, table_dir, part_versions(spark, table_dir)).drop("version", "part")

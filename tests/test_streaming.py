@@ -62,3 +62,15 @@ def test_upsert_is_idempotent_and_order_free(spark):
     assert a == [("A", "2026-03-02 10:00:00", "2026-03-05 09:00:00", 2, 1),
                  ("B", "2026-03-04 09:00:00", "2026-03-04 09:00:00", 1, 1),
                  ("a", "2026-03-04 09:00:00", "2026-03-04 09:00:00", 1, 1)]
+
+
+def test_small_load_rewrites_only_the_parts_of_its_boards(spark):
+    base = tempfile.mkdtemp(prefix="labels-")
+    many = [_ticket(f"S{i}", "TFB Check In", "2026-03-02 10:00:00", "2026-03-02") for i in range(200)]
+    ingest.upsert_repair_load(spark, base, spark.createDataFrame(many, REPAIR_RECORDS), n_parts=8)
+    one = [_ticket("S7", "CRB Check In", "2026-03-03 10:00:00", "2026-03-03")]
+    ingest.upsert_repair_load(spark, base, spark.createDataFrame(one, REPAIR_RECORDS), n_parts=8)
+    versions = ingest.part_versions(spark, base)
+    assert len(versions) == 8 and sorted(versions.values()) == [1] * 7 + [2]
+    labels = {r.serial_number: (r.n_tickets, r.crb) for r in ingest.read_repair_labels(spark, base).collect()}
+    assert len(labels) == 200 and labels["S7"] == (2, 1) and labels["S8"] == (1, 0)
