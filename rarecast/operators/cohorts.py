@@ -1,19 +1,18 @@
 """First-pass cohorts: boards that passed FCT first time and cleared the gate station.
 
 A passing extract line is matched to the board's FCT first-pass visit on
-serial and exact test time, and multiplied by the board's gate passes.  The
-gate side is reduced to a count per board before joining, so a board with
-many gate passes never produces a pairwise intermediate: the required copies
-are generated locally with ``explode(sequence(1, n))``.  Labels come from one
-left join to a per-board repair summary instead of separate semi and anti
-joins.
+serial and exact test time, and multiplied by the board's gate passes.  Visits,
+gate passes and repair tickets are narrow: they are counted and joined first, to
+one row for each first pass with the number of its copies and its board's repair
+flag.  The wide lines are then shuffled once, by serial and time, so a board
+with many tests is spread out, and the copies are made where the rows are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.columns import parse_items
@@ -51,34 +50,39 @@ def repair_flags(repairs: DataFrame) -> DataFrame:
         F.max((F.col("namec") == CUSTOMER_RETURN).cast("int")).alias("_crb"))
 
 
-def first_pass_matches(lines: DataFrame, visits: DataFrame, gate_station: str = GATE_STATION) -> DataFrame:
-    """Passing lines x FCT first passes (serial and exact time) x gate passes, with repeats."""
-    parsed, _ = parse_fct_extract(lines)
-    passing = parsed.where(F.col("test_result") == "PASS").drop("test_result")
-    fct = first_pass_visits(visits).select(
-        F.col("wip_no").alias("serial_number"), F.col("test_time").alias("fct_test_time"), "test_result")
-    matched = passing.join(fct, ["serial_number", "fct_test_time"])
-    with_gate = matched.join(gate_counts(visits, gate_station), "serial_number")
-    return with_gate.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_gate_n").cast("int")))) \
-        .drop("_copy", "_gate_n")
+def first_passes(visits: DataFrame, repairs: DataFrame, gate_station: str = GATE_STATION) -> DataFrame:
+    """One row for each serial and time of a first pass that cleared the gate.
 
+    ``_copies`` counts its combinations with gate passes, ``_crb`` is the repair
+    flag of :func:`repair_flags`, NULL for boards without a ticket.
+    """
+    passes = first_pass_visits(visits).groupBy(
+        F.col("wip_no").alias("serial_number"), F.col("test_time").alias("fct_test_time")).agg(F.count("*").alias("_n"))
+    cleared = passes.join(gate_counts(visits, gate_station), "serial_number")
+    return cleared.join(repair_flags(repairs), "serial_number", "left").select(
+        "serial_number", "fct_test_time", (F.col("_n") * F.col("_gate_n")).alias("_copies"), "_crb")
 
-def label_cohorts(rows: DataFrame, repairs: DataFrame) -> DataFrame:
-    """``return_label`` 1 for boards with a customer-return ticket, 0 for boards with no ticket.
 
-    Boards with only other tickets belong to neither cohort and are dropped.
-    """
-    flagged = rows.join(repair_flags(repairs), "serial_number", "left")
-    label = F.when(F.col("_crb") == 1, F.lit(1)).when(F.col("_crb").isNull(), F.lit(0))
-    return flagged.withColumn("return_label", label).where(F.col("return_label").isNotNull()).drop("_crb")
+def first_pass_matches(lines: DataFrame, visits: DataFrame, repairs: DataFrame,
+                       gate_station: str = GATE_STATION) -> DataFrame:
+    """Passing lines with the copies and the repair flag of their first pass; lines without one are left out."""
+    parsed, _ = parse_fct_extract(lines)
+    passing = parsed.where(F.col("test_result") == "PASS")
+    matched = passing.join(first_passes(visits, repairs, gate_station), ["serial_number", "fct_test_time"])
+    return matched.withColumn("test_result", F.lit(FIRST_PASS)).withColumn("items", parse_items(F.col("items")))
 
 
 def first_pass_cohorts(lines: DataFrame, visits: DataFrame, repairs: DataFrame,
                        n_items: int = COMPLETE_ITEMS, gate_station: str = GATE_STATION) -> DataFrame:
-    """Returned and clean first-pass boards with complete measurement maps."""
-    rows = first_pass_matches(lines, visits, gate_station).withColumn("items", parse_items(F.col("items")))
-    complete = rows.where(F.size("items") == n_items)
-    return label_cohorts(complete, repairs).select(*COHORT_COLUMNS)
+    """Returned and clean first-pass boards with complete measurement maps.
+
+    ``return_label`` is 1 for boards with a customer-return ticket and 0 for
+    boards with no ticket; boards with only other tickets belong to neither.
+    """
+    rows = first_pass_matches(lines, visits, repairs, gate_station)
+    label = F.when(F.col("_crb") == 1, F.lit(1)).when(F.col("_crb").isNull(), F.lit(0))
+    labelled = rows.withColumn("return_label", label).where(F.col("return_label").isNotNull() & (F.size("items") == n_items))
+    return labelled.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*COHORT_COLUMNS)
 
 
 def cohort_stage_counts(lines: DataFrame, visits: DataFrame, repairs: DataFrame,
@@ -96,15 +100,16 @@ def cohort_stage_counts(lines: DataFrame, visits: DataFrame, repairs: DataFrame,
     passing = parsed.where(F.col("test_result") == "PASS").select("serial_number")
     pass_gate = passing.join(gate_counts(visits, gate_station), "serial_number").agg(
         F.coalesce(F.sum("_gate_n"), F.lit(0)).cast("bigint").alias("pass_and_gate"))
-    rows = first_pass_matches(lines, visits, gate_station).select(
-        "serial_number", F.size(parse_items(F.col("items"))).alias("_n"))
-    flagged = rows.join(repair_flags(repairs), "serial_number", "left")
-    complete = F.col("_n") == n_items
-    tail = flagged.agg(
-        F.count("*").alias("first_pass"),
-        F.count_if(complete).alias("complete"),
-        F.count_if(complete & (F.col("_crb") == 1)).alias("returned"),
-        F.count_if(complete & F.col("_crb").isNull()).alias("clean"))
+
+    def copies(condition: Column):
+        return F.coalesce(F.sum(F.when(condition, F.col("_copies"))), F.lit(0))
+
+    complete = F.size("items") == n_items
+    tail = first_pass_matches(lines, visits, repairs, gate_station).agg(
+        copies(F.lit(True)).alias("first_pass"),
+        copies(complete).alias("complete"),
+        copies(complete & (F.col("_crb") == 1)).alias("returned"),
+        copies(complete & F.col("_crb").isNull()).alias("clean"))
     wide = text.crossJoin(gate).crossJoin(pass_gate).crossJoin(tail)
     stages = ["lines", "parsed", "pass", "fail", "gate_pass", "pass_and_gate", "first_pass",
               "complete", "returned", "clean"]
