@@ -122,13 +122,17 @@ def squared_distance(centre: str, scatter: str) -> Column:
     return sum(d[i] * d[j] * cofactor(i, j) for i in range(3) for j in range(3)) / det
 
 
+def _levels() -> list[Column]:
+    """Names of the groups a row belongs to: its language and source, its language, the whole table."""
+    return [F.to_json(F.struct(F.lit(k).alias("k"), *c)) for k, c in ((2, ("_lang", "_source")), (1, ("_lang",)), (0, ()))]
+
+
 def _group_names(measured: DataFrame) -> DataFrame:
     """For each language and source the group that judges it (``grp``) and that group's size."""
     counts = measured.filter(~base_failed("_m")).groupBy("_lang", "_source").agg(F.count("*").alias("n"))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_all"))
     counts = counts.withColumn("n_lang", F.sum("n").over(Window.partitionBy("_lang")))
-    own, lang, whole = (F.to_json(F.struct(F.lit(k).alias("k"), *c)) for k, c in
-                        ((2, ("_lang", "_source")), (1, ("_lang",)), (0, ())))
+    own, lang, whole = _levels()
     return counts.crossJoin(F.broadcast(total)).select(  # one row
         "_lang", "_source",
         F.when(F.col("n") >= LEAST_GROUP, own).when(F.col("n_lang") >= LEAST_GROUP, lang)
@@ -137,11 +141,17 @@ def _group_names(measured: DataFrame) -> DataFrame:
         .otherwise(F.col("n_all")).alias("n_grp"))
 
 
+def _members(groups: DataFrame) -> DataFrame:
+    """For each language and source every judging group that its rows are part of, whichever judges them."""
+    judging = groups.filter("grp is not null").select("grp", "n_grp").distinct()
+    return groups.select("_lang", "_source", F.explode(F.array(*_levels())).alias("grp")).join(judging, "grp")
+
+
 def _fit(measured: DataFrame, groups: DataFrame) -> DataFrame:
     """Reweighted MCD estimate of every group: ``grp``, centre ``m*`` and scatter ``t*``."""
     rows = (measured.filter(~base_failed("_m"))
             .select("_lang", "_source", F.xxhash64("_m", "_salt").alias("h"), *vector("_m")))
-    rows = _with_group(rows, groups).filter(F.col("grp").isNotNull())
+    rows = _with_group(rows, _members(groups)).filter(F.col("grp").isNotNull())
     # cells are fixed parts of a group, so a hot source makes more cells, not a larger one
     cells = rows.withColumn("cell", F.pmod("h", F.ceil(F.col("n_grp") / CELL_ROWS)))
     schema = "grp string, " + ", ".join(f"{c} double" for c in _names("c", "s"))

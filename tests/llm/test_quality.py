@@ -41,6 +41,22 @@ def test_junk_is_an_outlier_and_prose_is_not(spark):
     assert kept == set(range(len(prose)))
 
 
+def prose(rng, n):
+    vocabulary = ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 8))) for _ in range(500)]
+    return [" ".join(rng.choice(vocabulary) + rng.choice(("", "", "", ",", ".")) for _ in range(60)) for _ in range(n)]
+
+
+def test_small_groups_are_judged_by_all_texts_of_their_language_or_table(spark):
+    texts = prose(random.Random(13), 4600)
+    odd = " ".join(f"w{i}$$$%%%" for i in range(60))
+    rows = [(t, "en", "large") for t in texts[:4500]] + [(t, "en", "rare") for t in texts[4500:4503]] + [(texts[4503], None, "large")]
+    rows += [(odd, "en", "rare")] * 5 + [(odd, "xx", "rare")] * 2
+    docs = spark.createDataFrame(rows, "text string, lang string, source string")
+    judged = quality_verdicts(docs).collect()
+    assert len(judged) == len(rows) and all(r["distance"] is not None for r in judged)
+    assert all(r["kept"] == (r["doc"]["text"] != odd) for r in judged)
+
+
 def test_mcd_ignores_a_third_of_outliers():
     rng = np.random.default_rng(12)
     x = np.concatenate((rng.normal(size=(600, 3)), rng.normal(20, 1, (300, 3))))
