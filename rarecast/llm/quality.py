@@ -7,8 +7,8 @@ too large is rejected.  Two fixed rules come first: texts of under 50 words,
 and texts more than half of whose words lie in repeated three-word windows.
 
 The estimate covers all rows and is never made in one task: a group is dealt
-by hash into cells of about ``CELL_ROWS`` texts, MCD runs in each cell, the
-cell estimates are averaged, and the usual reweighting step takes mean and
+into cells of about ``CELL_ROWS`` texts, with texts of equal vectors spread
+evenly over them, MCD runs in each cell, the cell estimates are averaged, and the usual reweighting step takes mean and
 covariance of all the group's texts that lie close to that average.
 
 Defined cases: a null or empty text has no words and fails the first rule; a
@@ -99,7 +99,7 @@ def mcd(x: np.ndarray, starts: int = 10, seed: int = 7) -> tuple[np.ndarray, np.
 
 
 def _cell_estimate(cell: pd.DataFrame) -> pd.DataFrame:
-    centre, scatter = mcd(cell[list(VECTOR)].to_numpy())
+    centre, scatter = mcd(np.repeat(cell[list(VECTOR)].to_numpy(), cell["copies"], axis=0))
     return pd.DataFrame([[cell["grp"].iloc[0], *centre, *(scatter[i, j] for i, j in _PAIRS)]],
                         columns=["grp", *_names("c", "s")])
 
@@ -127,9 +127,15 @@ def _levels() -> list[Column]:
     return [F.to_json(F.struct(F.lit(k).alias("k"), *c)) for k, c in ((2, ("_lang", "_source")), (1, ("_lang",)), (0, ()))]
 
 
-def _group_names(measured: DataFrame) -> DataFrame:
+def _count_vectors(measured: DataFrame) -> DataFrame:
+    """The distinct vectors of each language and source among texts that pass the fixed rules, with their number ``n``."""
+    return (measured.filter(~base_failed("_m")).select("_lang", "_source", *vector("_m"))
+            .groupBy("_lang", "_source", *VECTOR).agg(F.count("*").alias("n")))
+
+
+def _group_names(vectors: DataFrame) -> DataFrame:
     """For each language and source the group that judges it (``grp``) and that group's size."""
-    counts = measured.filter(~base_failed("_m")).groupBy("_lang", "_source").agg(F.count("*").alias("n"))
+    counts = vectors.groupBy("_lang", "_source").agg(F.sum("n").alias("n"))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_all"))
     counts = counts.withColumn("n_lang", F.sum("n").over(Window.partitionBy("_lang")))
     own, lang, whole = _levels()
@@ -147,22 +153,35 @@ def _members(groups: DataFrame) -> DataFrame:
     return groups.select("_lang", "_source", F.explode(F.array(*_levels())).alias("grp")).join(judging, "grp")
 
 
-def _fit(measured: DataFrame, groups: DataFrame) -> DataFrame:
+def _deal(rows: DataFrame) -> DataFrame:
+    """Deal the ``n`` texts of every vector evenly over the cells of its group: ``cell`` and the ``copies`` it gets.
+
+    Every cell is thus a fair sample of about ``CELL_ROWS`` texts, however many of the group are alike.
+    """
+    cells = F.ceil(F.col("n_grp") / CELL_ROWS)
+    nth = F.explode(F.sequence(F.lit(0).cast("long"), F.least("n", cells) - 1))
+    return rows.withColumn("nth", nth).select(
+        "grp", *VECTOR, F.pmod(F.pmod(F.xxhash64("_lang", "_source", *VECTOR), cells) + F.col("nth"), cells).alias("cell"),
+        F.ceil((F.col("n") - F.col("nth")) / cells).alias("copies"))
+
+
+def _fit(vectors: DataFrame, groups: DataFrame) -> DataFrame:
     """Reweighted MCD estimate of every group: ``grp``, centre ``m*`` and scatter ``t*``."""
-    rows = (measured.filter(~base_failed("_m"))
-            .select("_lang", "_source", F.xxhash64("_m", "_salt").alias("h"), *vector("_m")))
-    rows = _with_group(rows, _members(groups)).filter(F.col("grp").isNotNull())
-    # cells are fixed parts of a group, so a hot source makes more cells, not a larger one
-    cells = rows.withColumn("cell", F.pmod("h", F.ceil(F.col("n_grp") / CELL_ROWS)))
+    rows = _with_group(vectors, _members(groups)).filter(F.col("grp").isNotNull())
     schema = "grp string, " + ", ".join(f"{c} double" for c in _names("c", "s"))
-    raw = (cells.groupBy("grp", "cell").applyInPandas(_cell_estimate, schema)
+    raw = (_deal(rows).groupBy("grp", "cell").applyInPandas(_cell_estimate, schema)
            .groupBy("grp").agg(*(F.avg(c).alias(c) for c in _names("c", "s"))))
     near = rows.join(raw, "grp").filter(squared_distance("c", "s") <= CHI2_NEAR)
-    fitted = near.groupBy("grp").agg(
-        *(F.avg(f"v{i}").alias(f"m{i}") for i in range(3)),
-        *((F.covar_pop(f"v{i}", f"v{j}") + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)).alias(f"t{i}{j}")
+    off = [F.col(f"v{i}") - F.col(f"c{i}") for i in range(3)]  # sums around the centre lose no digits
+    sums = near.groupBy("grp").agg(
+        F.sum("n").alias("w"), *(F.first(f"c{i}").alias(f"c{i}") for i in range(3)),
+        *(F.sum(F.col("n") * off[i]).alias(f"d{i}") for i in range(3)),
+        *(F.sum(F.col("n") * off[i] * off[j]).alias(f"p{i}{j}") for i, j in _PAIRS))
+    mean = [F.col(f"d{i}") / F.col("w") for i in range(3)]
+    return sums.select(
+        "grp", *((F.col(f"c{i}") + mean[i]).alias(f"m{i}") for i in range(3)),
+        *((F.col(f"p{i}{j}") / F.col("w") - mean[i] * mean[j] + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)).alias(f"t{i}{j}")
           for i, j in _PAIRS))
-    return fitted
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -183,12 +202,12 @@ def quality_verdicts(docs: DataFrame, text: str = "text", lang: str = "lang", so
     carry = docs.columns if carry is None else carry
     measured = docs.select(
         F.struct(*(docs[f"`{c}`"] for c in carry)).alias("doc"), docs[lang].cast("string").alias("_lang"),
-        docs[source].cast("string").alias("_source"), F.xxhash64(docs[text]).alias("_salt"),
-        _measure(docs[text]).alias("_m"))
+        docs[source].cast("string").alias("_source"), _measure(docs[text]).alias("_m"))
     # texts are measured once; the estimates and the verdicts read this table
     measured = write_run_table(measured, "quality_measures")
-    groups = write_run_table(_group_names(measured), "quality_groups")
-    estimates = write_run_table(groups.join(_fit(measured, groups), "grp"), "quality_estimates")
+    vectors = write_run_table(_count_vectors(measured), "quality_vectors")
+    groups = write_run_table(_group_names(vectors), "quality_groups")
+    estimates = write_run_table(groups.join(_fit(vectors, groups), "grp"), "quality_estimates")
     judged = _with_group(measured.select("*", *vector("_m")), estimates)
     distance = F.sqrt(F.greatest(squared_distance("m", "t"), F.lit(0.0)))
     return judged.select(

@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from rarecast.llm.quality import mcd, quality_verdicts
+from rarecast.llm.quality import _deal, mcd, quality_verdicts
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -57,6 +57,18 @@ def test_small_groups_are_judged_by_all_texts_of_their_language_or_table(spark):
     assert all(r["kept"] == (r["doc"]["text"] != odd) for r in judged)
 
 
+def test_copies_are_spread_over_all_cells(spark):
+    texts = prose(random.Random(14), 21)
+    rows = [(texts[0],)] * 30_000 + [(t,) for t in texts[1:]]
+    docs = spark.createDataFrame(rows, "text string").selectExpr("text", "'en' lang", "'s' source")
+    judged = quality_verdicts(docs)
+    assert judged.filter("distance is not null").count() == len(rows)
+    vectors = spark.createDataFrame([("en", "s", 1.0, 1.0, 1.0, 30_000, "g", 30_020)] + [("en", "s", float(i), 0.0, 0.0, 1, "g", 30_020) for i in range(20)],
+                                    "_lang string, _source string, v0 double, v1 double, v2 double, n long, grp string, n_grp long")
+    cells = _deal(vectors).groupBy("cell").sum("copies").collect()
+    assert sum(r[1] for r in cells) == 30_020 and len(cells) == 16 and all(1800 < r[1] < 2000 for r in cells)
+
+
 def test_mcd_ignores_a_third_of_outliers():
     rng = np.random.default_rng(12)
     x = np.concatenate((rng.normal(size=(600, 3)), rng.normal(20, 1, (300, 3))))
