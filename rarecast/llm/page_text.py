@@ -13,7 +13,8 @@ it is and with the telling tags made plain ``<div>``, so that the model also
 reads pages without them.
 
 Defined cases: null or empty HTML, and pages without content, give an empty
-text; markup that is never closed ends with its parent; repeated rows give equal
+text; markup that is never closed ends with its parent, except scripts and the
+like, which hold anything up to their own end tag; repeated rows give equal
 results; without any labelled page the built-in pseudo-counts decide.
 """
 
@@ -32,8 +33,13 @@ from pyspark.sql import functions as F
 #: Pages that the model is fitted on, drawn by a hash: about so many, or all if there are fewer.
 TRAINING_PAGES = 1000
 
-#: Elements that never hold readable text.
-SKIPPED = "script|style|template|noscript|textarea|select|button|svg|head|iframe|object|canvas"
+#: Elements that never hold readable text; those in ``RAW`` hold no markup either and end at their own end tag only.
+SKIPPED = frozenset("template noscript select button svg object canvas".split())
+RAW = frozenset("script style textarea iframe title".split())
+#: Start tags that can't stand in a drawing and end it, and the parts of a drawing where they can.
+ENDS_SVG = frozenset("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr "
+                     "ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
+HTML_IN_SVG = frozenset("foreignobject desc title".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label link mark meta q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -47,8 +53,10 @@ BOILERPLATE = re.compile(r"(?i)\b(nav|navigation|menu|breadcrumbs?|header|footer
 CONTENT = re.compile(r"(?i)\b(article|main|content|post|entry|story)\b")
 MAIN_TAGS, PLAIN_TAGS = frozenset(("article", "main")), frozenset("article main nav aside footer header section".split())
 
-_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^>]*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(SKIPPED | RAW))})(?=[\s/>])[^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
                     r"|</?[a-zA-Z][^>]*+>|<[!?/][^>]*+>", re.S | re.I)
+#: A title without an end tag ends with the head.
+_RAW_ENDS = {tag: re.compile(rf"</{tag}\s*>" + (r"|(?=</head\b|<body\b)" if tag == "title" else ""), re.I) for tag in RAW}
 _NAMES = re.compile(r"""(?i)\b(?:id|class|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 _WORD_EDGE = re.compile(r"[-_]|(?<=[a-z])(?=[A-Z])")
 
@@ -61,24 +69,67 @@ class Page:
         #: (node, text, characters of links) in page order.
         self.blocks: list[tuple[int, str, int]] = []
         self._stack, self._parts, self._links, self._in_link = [0], [], 0, False
-        end = 0
-        for token in _TOKEN.finditer(source):
+        #: Open elements from a skipped one on, each with whether it is part of a drawing, and their count by tag.
+        self._skipped: list[tuple[str, bool]] = []
+        self._in_skipped, self._inline = Counter(), Counter()
+        end, token = 0, _TOKEN.search(source)
+        while token:
             if token.start() > end:
                 self._text(source[end:token.start()])
             end = token.end()
-            tag = token[3]
-            if tag:
-                tag = tag.lower()
-                if tag == "a":
+            tag = (token[1] or token[3] or "").lower()
+            if tag in RAW and token[1] and not (self._skipped and self._skipped[-1][1]):
+                close = _RAW_ENDS[tag].search(source, end)
+                end = close.end() if close else len(source)
+            elif tag and not (self._skipped and self._skip(tag, token[2], token[0].endswith("/>"))):
+                if token[1]:
+                    if not (tag == "svg" and token[0].endswith("/>")):
+                        self._push_skipped(tag, tag == "svg")
+                elif tag == "a":
                     self._in_link = not token[2]
                 elif tag == "br":
                     self._parts.append(" ")
-                elif tag not in INLINE:
+                elif tag not in INLINE and tag not in SKIPPED and tag != "head":
                     self._close() if tag in VOID else self._end(tag) if token[2] else self._start(tag, token[4])
+                if tag in INLINE:
+                    self._inline[tag] = max(self._inline[tag] - 1, 0) if token[2] else self._inline[tag] + 1
+            token = _TOKEN.search(source, end)
         self._text(source[end:])
         self._close()
 
+    def _push_skipped(self, tag: str, drawing: bool) -> None:
+        self._skipped.append((tag, drawing))
+        self._in_skipped[tag] += 1
+
+    def _pop_skipped(self, tag: str) -> None:
+        """Close the innermost ``tag`` below a skipped element, or that element, and all that is open in it."""
+        last = None
+        while last != tag:
+            last = self._skipped.pop()[0]
+            self._in_skipped[last] -= 1
+
+    def _skip(self, tag: str, end: str, closed: bool) -> bool:
+        """Follow a tag below a skipped element; False if it ends that element by standing outside."""
+        if end and self._in_skipped[tag]:
+            self._pop_skipped(tag)
+            return True
+        if tag in ("head", "body") or end and (self._depth(tag) or self._inline[tag]):
+            self._skipped.clear()
+            self._in_skipped.clear()
+        elif not end:
+            if self._skipped[-1][1] and tag in ENDS_SVG:
+                self._pop_skipped("svg")
+            elif tag in ("button", "select") and self._in_skipped[tag]:  # neither holds another of its kind
+                self._pop_skipped(tag)
+            if self._skipped:
+                drawing = self._skipped[-1][1]
+                if tag not in VOID and not (closed and (drawing or tag == "svg")):
+                    self._push_skipped(tag, tag == "svg" or drawing and tag not in HTML_IN_SVG)
+        return bool(self._skipped)
+
     def _text(self, text: str) -> None:
+        if self._skipped:
+            return
         self._parts.append(text)
         if self._in_link:
             self._links += len(text)
@@ -102,13 +153,19 @@ class Page:
 
     def _end(self, tag: str) -> None:
         self._close()
+        depth = self._depth(tag)
+        if depth:
+            del self._stack[depth:]
+
+    def _depth(self, tag: str) -> int:
+        """Where the element that an end tag closes lies on the stack; 0 if it has no start in this part of the page."""
         for depth in range(len(self._stack) - 1, 0, -1):
             open_tag = self.tags[self._stack[depth]]
             if open_tag == tag:
-                del self._stack[depth:]
-                return
+                return depth
             if open_tag in SCOPES and tag not in SCOPES:
-                return  # an end tag without a start in this part of the page
+                break
+        return 0
 
     def features(self, plain: bool = False) -> list[list[str]]:
         """What every node shows; ``plain`` hides the tags that tell a page's parts."""

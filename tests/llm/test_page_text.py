@@ -50,3 +50,22 @@ def test_odd_pages(spark):
     assert len(rows) == len(odd) and all(r["text"] is not None for r in rows)
     assert extract_main_text(pages.limit(0)).collect() == []
     assert [text for _, text, _ in Page("<p>a<i>b</i>&nbsp;c<br>d<p>e</div>f").blocks] == ["ab c d", "e", "f"]
+
+
+def test_unclosed_skipped_elements_end_with_their_parent():
+    def texts(html):
+        return [text for _, text, _ in Page(html).blocks]
+
+    for head in ("<head><title>T</title>", "<head><title>T</title></head>", "<head><title>T</head>", "<head><noscript><link>", "<title>T</title>",
+                 "<head><script>'</head><p>no</p>'</script>"):
+        assert texts(f"<html>{head}<body><article><p>a</p></article>") == ["a"]
+    assert texts("<head><title>T</title><p>a</p>") == ["a"]
+    for icon in ("<svg class=x />", "<svg><path d=''/><style/><title>no</title></svg>", "<svg><g/><svg/>no</svg>", "<svg><desc><p>no</p></desc></svg>",
+                 "<span><svg><path></span>", "<button>no<svg/>no</button>", "<template><template>no</template>no</template>"):
+        assert texts(f"<div><p>a{icon}b</p><p>c</p></div>") == ["ab", "c"], icon
+    assert texts("<p>a<svg><path><p>b") == ["a", "b"]
+    for tag in ("button", "select", "svg", "object", "canvas", "noscript", "template"):
+        assert texts(f"<div><p>a<{tag}>no</p><p>b</p></div>") == ["a", "b"], tag
+    assert texts("<p>a<button>no<button>no</button>b</p>") == ["ab"]
+    for tag in ("script", "style", "textarea", "iframe"):
+        assert texts(f"<div>a<{tag}><p>no</p></div><p>no</p>") == ["a"]
