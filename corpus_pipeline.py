@@ -40,11 +40,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates, and one row of it."""
+    """Keep the document with the smallest id of every group of near-duplicates, and one row of it.
+
+    Documents without words belong to no group and stay.
+    """
     keep_batches_small(spark)
-    kept = near_duplicate_groups(docs).filter("kept")
-    repeated = kept.filter("first_rows > 1").dropDuplicates(["component_id"])
-    return kept.filter("first_rows = 1").union(repeated).select("doc.*")
+    kept = near_duplicate_groups(docs).filter("first")
+    repeated = kept.filter("component is not null and first_rows > 1").dropDuplicates(["component"])
+    return kept.filter("component is null or first_rows = 1").union(repeated).select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

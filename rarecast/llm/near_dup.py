@@ -223,8 +223,10 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
 
     Returns the columns named in ``carry`` (default: all) inside a struct
     ``doc``, ``n_shingles``, ``component_id`` (the smallest id reachable) and
-    ``kept`` (whether the row has that id), and ``first_rows``, the number of
-    rows that share the kept row's id and shingles: over 1 for repeated rows.
+    ``kept`` (whether the row has that id).  As ids may be null or shared,
+    ``component`` names the group itself (null without shingles), ``first``
+    marks its first document by id and text, and ``first_rows`` is the number
+    of rows with the row's id and text: over 1 for repeated rows.
     """
     carry = docs.columns if carry is None else carry
     own = [docs[doc_id].alias("_id"), F.xxhash64(docs[text]).alias("_text")]  # together they name a document
@@ -257,22 +259,19 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
         if more.count() == found.count():
             break  # else a pair that only seemed linked may hide a link; other bits tell them apart
 
-    ids = classes.select("key", F.col("rep._id").alias("least_id")).join(
+    ids = classes.select("key", "rep").join(
         roots.withColumnRenamed("node", "key"), "key", "left").withColumn("comp", F.coalesce("root", "key"))
-    component_ids = ids.groupBy("comp").agg(F.min("least_id").alias("component_id"))
-    ids = ids.join(component_ids, "comp").select("key", "component_id")
-    first_rows = (rows.filter("key is not null").groupBy("key", "_id").agg(F.count("*").alias("first_rows"))
-                  .filter("first_rows > 1"))
-    first_rows = first_rows.withColumnsRenamed({"key": "_k", "_id": "_i"})
-    judged = (rows.select("_id", "_text", "key", "n").dropDuplicates(["_id", "_text"]).join(ids, "key", "left").join(
-        first_rows, (F.col("key") == F.col("_k")) & F.col("_id").eqNullSafe(F.col("_i")), "left")
-              .select(F.col("_id").alias("_j"), F.col("_text").alias("_t"), "key", "n", "component_id", "first_rows"))
+    firsts = ids.groupBy("comp").agg(F.min("rep._id").alias("component_id"), F.min("rep").alias("least"))
+    ids = ids.join(firsts, "comp").select("key", "comp", "component_id", "least")
+    documents = rows.groupBy("_id", "_text").agg(F.first("key").alias("key"), F.first("n").alias("n"), F.count("*").alias("first_rows"))
+    first = F.col("key").isNull() | (F.col("_id").eqNullSafe(F.col("least._id")) & (F.col("_text") == F.col("least._text")))
+    judged = documents.join(ids, "key", "left").select(
+        F.col("_id").alias("_j"), F.col("_text").alias("_t"), "key", "n", "comp", "component_id", first.alias("first"), "first_rows")
     out = docs.select(F.struct(*(docs[f"`{c}`"] for c in carry)).alias("doc"), *own).join(
         judged, F.col("_id").eqNullSafe(F.col("_j")) & (F.col("_text") == F.col("_t")))
     component = F.when(F.col("key").isNull(), F.col("_id")).otherwise(F.col("component_id"))
     return out.select("doc", F.col("n").alias("n_shingles"), component.alias("component_id"),
-                      F.col("_id").eqNullSafe(component).alias("kept"), F.coalesce("first_rows", F.lit(1)).alias("first_rows"),
-                      "key")
+                      F.col("_id").eqNullSafe(component).alias("kept"), F.col("comp").alias("component"), "first", "first_rows")
 
 
 def _candidate_sets(docs: DataFrame, text: str, doc_id: str, classes: DataFrame, members: DataFrame) -> DataFrame:

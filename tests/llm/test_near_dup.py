@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from rarecast.llm import near_dup
 from rarecast.llm.near_dup import estimate, minima, near_duplicate_groups, pack
 
@@ -68,3 +69,17 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = near_duplicate_groups(docs).collect()
     assert sorted((r["component_id"], r["kept"], r["first_rows"]) for r in rows) == [(2, False, 1), (2, True, 2), (2, True, 2), (3, True, 1)]
     assert near_duplicate_groups(docs.limit(0)).collect() == []
+
+
+def test_one_row_of_every_group_stays_with_null_and_shared_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcdef"]
+    near = texts[4] + " more"
+    rows = [(None, texts[0])] * 2 + [(None, texts[1])] * 2 + [(7, texts[2])] * 2 + [(7, texts[3])] * 2
+    rows += [(None, texts[4]), (None, near), (8, texts[5]), (9, texts[5].upper()), (None, ""), (None, ""), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"]) for r in drop_near_duplicates(spark, docs, "").collect()]
+    one_of_two = [row for row in kept if row[1] in (texts[4], near)]
+    assert len(one_of_two) == 1
+    rest = [row for row in kept if row not in one_of_two]
+    expected = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[5]), (None, ""), (None, ""), (3, None)]
+    assert sorted(rest, key=str) == sorted(expected, key=str)
