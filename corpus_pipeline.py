@@ -23,6 +23,9 @@ from rarecast.llm.packing import keep_batches_small
 from rarecast.llm.quality import quality_verdicts
 from rarecast.session import write_run_table
 
+#: Words of a shingle when near-duplicates are removed: longer ones let documents stay that differ in scattered words.
+SHINGLE_WORDS = 5
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the fixed rules and lie near the others of their language and source."""
@@ -45,7 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Documents without words belong to no group and stay.
     """
     keep_batches_small(spark)
-    kept = near_duplicate_groups(docs).filter("first")
+    kept = near_duplicate_groups(docs, words=SHINGLE_WORDS).filter("first")
     repeated = kept.filter("component is not null and first_rows > 1").dropDuplicates(["component"])
     return kept.filter("component is null or first_rows = 1").union(repeated).select("doc.*")
 

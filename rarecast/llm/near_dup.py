@@ -1,6 +1,6 @@
 """Near-duplicate groups by b-bit MinHash, confirmed on full shingle sets.
 
-1. Every text becomes its set of distinct four-word shingles.  Texts with
+1. Every text becomes its set of distinct shingles, of four words by default.  Texts with
    equal sets form one class, and only one row per class goes on.
 2. Minima of ``N_HASHES`` hash functions give band keys for candidate
    generation; of each minimum only ``BITS`` low bits are kept and packed.
@@ -17,7 +17,7 @@ At the threshold a pair misses all bands with probability 3e-6, and its
 estimate falls below the margin with about the same.
 
 Defined cases: a null or empty text, or one of white space alone, has no
-shingles and is linked with nothing; a text of under four words is one shingle;
+shingles and is linked with nothing; a text shorter than a shingle is one shingle;
 repeated rows are copies of each other; a null ``doc_id`` ranks behind all
 others.
 """
@@ -102,9 +102,9 @@ def least_estimate(percent: int) -> float:
     return j - MARGIN * (agree * (1 - agree) / N_HASHES) ** 0.5 / (1 - 2.0 ** -BITS)
 
 
-def _sketch(texts: pa.Array) -> pa.Array:
+def _sketch(texts: pa.Array, size: int) -> pa.Array:
     keys, sizes, packed, bands = [], [], [], []
-    for shingles in shingle_sets(texts):
+    for shingles in shingle_sets(texts, size):
         sizes.append(len(shingles))
         if not len(shingles):
             keys.append(None), packed.append(None), bands.append(None)
@@ -119,14 +119,20 @@ def _sketch(texts: pa.Array) -> pa.Array:
          pa.array(bands, pa.list_(pa.int64()))], ["key", "n", "packed", "bands"])
 
 
-_sketch_udf = F.arrow_udf(_sketch, T.StructType([
-    T.StructField("key", T.BinaryType()), T.StructField("n", T.LongType()),
-    T.StructField("packed", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))]))
+def _sketch_udf(size: int):
+    def sketch(texts: pa.Array) -> pa.Array:
+        return _sketch(texts, size)
 
+    return F.arrow_udf(sketch, T.StructType([
+        T.StructField("key", T.BinaryType()), T.StructField("n", T.LongType()),
+        T.StructField("packed", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))]))
 
-@F.arrow_udf(T.BinaryType())
-def _set_bytes(texts: pa.Array) -> pa.Array:
-    return pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())
+
+def _set_bytes(size: int):
+    def set_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([s.tobytes() for s in shingle_sets(texts, size)], pa.binary())
+
+    return F.arrow_udf(set_bytes, T.BinaryType())
 
 
 @F.arrow_udf(T.DoubleType())
@@ -218,8 +224,9 @@ def _links_between(members: DataFrame, roots: DataFrame, classes: DataFrame, set
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                          carry: list[str] | None = None, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """Group the rows of ``docs`` whose shingle sets are linked by ``percent`` similarity or more.
+                          carry: list[str] | None = None, percent: int = SIMILARITY_PERCENT,
+                          words: int = SHINGLE_WORDS) -> DataFrame:
+    """Group the rows of ``docs`` whose sets of ``words``-word shingles are linked by ``percent`` similarity or more.
 
     Returns the columns named in ``carry`` (default: all) inside a struct
     ``doc``, ``n_shingles``, ``component_id`` (the smallest id reachable) and
@@ -230,7 +237,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     """
     carry = docs.columns if carry is None else carry
     own = [docs[doc_id].alias("_id"), F.xxhash64(docs[text]).alias("_text")]  # together they name a document
-    rows = write_run_table(docs.select(*own, _sketch_udf(docs[text]).alias("_s")).select("_id", "_text", "_s.*"), "shingle_sketches")
+    rows = write_run_table(docs.select(*own, _sketch_udf(words)(docs[text]).alias("_s")).select("_id", "_text", "_s.*"), "shingle_sketches")
     classes = write_run_table(
         rows.filter("key is not null").groupBy("key")
         .agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_text")).alias("rep"), F.first("n").alias("n"),
@@ -240,7 +247,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     buckets = members.groupBy("band", "value").agg(F.count("*").alias("size"), F.min("key").alias("least")).filter("size > 1")
     buckets = write_run_table(buckets, "band_buckets")
     members = write_run_table(members.join(buckets, ["band", "value"]), "band_members")
-    sets = _candidate_sets(docs, text, doc_id, classes, members)
+    sets = _candidate_sets(docs, text, doc_id, classes, members, words)
 
     # every class against the smallest of its bucket
     stars = members.filter("key != least").select(F.col("least").alias("a"), F.col("key").alias("b")).distinct()
@@ -274,11 +281,11 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
                       F.col("_id").eqNullSafe(component).alias("kept"), F.col("comp").alias("component"), "first", "first_rows")
 
 
-def _candidate_sets(docs: DataFrame, text: str, doc_id: str, classes: DataFrame, members: DataFrame) -> DataFrame:
+def _candidate_sets(docs: DataFrame, text: str, doc_id: str, classes: DataFrame, members: DataFrame, words: int) -> DataFrame:
     """Full shingle sets of the classes that share a bucket, one row for each class."""
     wanted = (classes.join(members.select("key").distinct(), "key", "left_semi")
               .select("key", F.col("rep._id").alias("_id"), F.col("rep._text").alias("_text")))
     texts = docs.select(docs[doc_id].alias("_i"), docs[text].alias("_body"), F.xxhash64(docs[text]).alias("_t"))
     found = texts.join(wanted, (F.col("_t") == F.col("_text")) & F.col("_i").eqNullSafe(F.col("_id")))
-    sets = found.select("key", _set_bytes("_body").alias("shingles"))
+    sets = found.select("key", _set_bytes(words)("_body").alias("shingles"))
     return write_run_table(sets.dropDuplicates(["key"]), "shingle_sets")

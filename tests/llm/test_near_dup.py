@@ -83,3 +83,11 @@ def test_one_row_of_every_group_stays_with_null_and_shared_ids(spark):
     rest = [row for row in kept if row not in one_of_two]
     expected = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[5]), (None, ""), (None, ""), (3, None)]
     assert sorted(rest, key=str) == sorted(expected, key=str)
+
+
+def test_scattered_changes_join_on_four_words_but_stay_in_the_corpus(spark):
+    words = [f"w{i}" for i in range(200)]
+    changed = [f"x{i}" if i % 40 == 20 else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r["component_id"] for r in near_duplicate_groups(docs).collect()] == [1, 1]
+    assert drop_near_duplicates(spark, docs, "").count() == 2
