@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarecast.llm import benchmark_search, language_score, line_dedup, mixing, near_dup, page_text, private_data, quality, repeated_passages, token_lengths
+from rarecast.llm import benchmark_search, byte_pairs, language_score, line_dedup, mixing, near_dup, page_text, private_data, quality, repeated_passages, token_lengths
 from rarecast.llm.packing import keep_batches_small
 
 
@@ -86,3 +86,12 @@ def private_data_spans(spark: SparkSession, root: str) -> DataFrame:
 
     return found.select("doc.doc_id", *map(count, names), F.sha2(private_data.span_list(base), 256).alias("base_sha256"),
                         private_data.span_list(F.col("spans")).alias("spans"))
+
+
+def encoded_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the bytes that these decode to."""
+    docs = _table(spark, root, "documents")
+    ids = F.col("ids")
+    return byte_pairs.encode_texts(docs, carry=["doc_id"]).select(
+        "doc.doc_id", F.size(ids).cast("long").alias("n_tokens"), _hex_digest(ids.cast("array<string>")).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode_ids(ids, byte_pairs.share_ranks(docs)), 256).alias("decoded_sha256"))
