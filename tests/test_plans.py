@@ -44,3 +44,11 @@ def test_runs_shrink_to_one_per_board_before_the_first_shuffle(spark, small_root
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     below = plan[:plan.index("test_result")]  # from the result down to the filter on the runs
     assert "partial_" in below[below.rindex("Exchange"):]
+
+
+def test_ranks_and_running_sums_shuffle_their_rows_once(spark):
+    from rarecast.operators.ordering import sorted_ranges, summed_ranges
+    rows = spark.range(1000).selectExpr("id * 7 % 1000 key", "1L n")
+    for placed in (sorted_ranges(rows, ["key"], 5), summed_ranges(rows, ["key"], ["n"], 5)):
+        assert _plan(placed).count("Exchange") == 1
+        assert placed.groupBy("_range").count().count() == 5
