@@ -16,6 +16,7 @@ from rarecast.operators import metrics as MET
 from rarecast.operators.sampling import weighted_split as _weighted_split
 from rarecast.session import write_table
 from rarecast.sources import tables as T
+from rarecast.sources.files import read_lines
 from rarecast.sources.text import click_pairs, parse_click_lines as _parse, parse_libsvm, set_aside_count
 
 SPLIT_WEIGHTS = (0.8, 0.1, 0.1)
@@ -40,6 +41,16 @@ def parse_click_lines(spark: SparkSession, root: str) -> DataFrame:
     return click_pairs(accepted_lines(spark, root))
 
 
+def click_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Label and fields of every click line in a folder of text files, known by file and line number.
+
+    Malformed lines are set aside in a table of their own, with file and number.
+    """
+    accepted, rejected = _parse(read_lines(spark, folder), keys=("file", "line_no"))
+    write_table(rejected, spark, "click_file_lines_rejected", read_back=False)
+    return accepted.withColumnRenamed("feats", "features")
+
+
 def split_lines(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     return _weighted_split(accepted_lines(spark, root), "line_id", SPLIT_WEIGHTS, SPLIT_NAMES, seed)
 

@@ -1,6 +1,7 @@
 """Positional text: tab-separated extracts, click lines and LIBSVM lines.
 
-Lines are read as one string column and split with ``split(..., -1)`` so
+Lines come from a table, or from text files by :func:`rarecast.sources.files.read_lines`,
+as one string column and are split with ``split(..., -1)`` so
 empty fields stay empty text (the CSV reader would turn them into NULL).
 Short lines are set aside with a count instead of failing the job.
 """
@@ -50,20 +51,20 @@ def set_aside_count(set_aside: DataFrame) -> DataFrame:
 CLICK_FIELDS = 39
 
 
-def parse_click_lines(lines: DataFrame, n_fields: int = CLICK_FIELDS) -> tuple[DataFrame, DataFrame]:
-    """Wide form ``(line_id, label, feats)`` of accepted click lines, and the rejected lines.
+def parse_click_lines(lines: DataFrame, n_fields: int = CLICK_FIELDS, keys: tuple[str, ...] = ("line_id",)) -> tuple[DataFrame, DataFrame]:
+    """Wide form ``(*keys, label, feats)`` of accepted click lines, and the rejected lines.
 
     Tabs become commas, then the line is split on commas.  A line is accepted
     when it has exactly ``1 + n_fields`` fields and its label is 0 or 1.
     ``feats[i]`` is the text of feature ``i`` ('' is a real category).
     """
-    parts = lines.select("line_id", "line", F.split(F.translate("line", "\t", ","), ",", -1).alias("_f"))
+    parts = lines.select(*keys, "line", F.split(F.translate("line", "\t", ","), ",", -1).alias("_f"))
     label_text = F.col("_f")[0]
     ok = (F.size("_f") == n_fields + 1) & label_text.isin("0", "1")
     accepted = parts.where(ok).select(
-        "line_id", label_text.cast("int").alias("label"),
+        *keys, label_text.cast("int").alias("label"),
         F.slice("_f", 2, n_fields).alias("feats"))
-    rejected = parts.where(~ok).select("line_id", "line", F.size("_f").alias("n_fields"))
+    rejected = parts.where(~ok).select(*keys, "line", F.size("_f").alias("n_fields"))
     return accepted, rejected
 
 
