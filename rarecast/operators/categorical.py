@@ -2,9 +2,8 @@
 
 Lines are kept in a wide form ``(line_id, label, feats)`` where ``feats[i]``
 is the text of feature ``i``.  The dictionary is a table, never a driver-side
-dict: its dense numbering is a range-partitioned global row number, and it
-is joined to lines (broadcast only when its row count is checked to be
-small).  Hashing needs no dictionary and no shuffle: each line's tokens are
+dict: its dense numbering is a range-partitioned global row number, and lines
+look up frequent pairs apart from rare ones.  Hashing needs no dictionary and no shuffle: each line's tokens are
 hashed and counted inside the row.
 """
 
@@ -15,12 +14,10 @@ from pyspark.sql import functions as F
 
 from rarecast.functions.columns import md5_mod
 from rarecast.operators.ordering import global_row_number
+from rarecast.operators.skew import lookup_by_frequency
 from rarecast.sources.text import click_pairs
 
 HASH_BUCKETS = 2 ** 15
-# Dictionary tables up to this many rows are broadcast to the join; larger
-# ones take a shuffle join (with adaptive skew splitting for hot values).
-BROADCAST_MAX_ROWS = 1_000_000
 # Upper bounds of the power-of-two frequency bins.
 FREQUENCY_BINS = (1, 2, 4, 8, 16, 32, 64, 128, 256, 512, 1024)
 
@@ -37,11 +34,6 @@ def one_hot_dictionary(accepted: DataFrame) -> DataFrame:
     return numbered.select("feature_id", "value", (F.col("_rn") - 1).alias("idx"))
 
 
-def _lookup_side(dictionary: DataFrame, n_rows: int | None = None) -> DataFrame:
-    n = dictionary.count() if n_rows is None else n_rows
-    return F.broadcast(dictionary) if n <= BROADCAST_MAX_ROWS else dictionary
-
-
 def one_hot_points(accepted: DataFrame, dictionary: DataFrame, n_features: int | None = None,
                    strict: bool = False) -> DataFrame:
     """Sorted one-hot indices per line; pairs missing from the dictionary are skipped.
@@ -54,8 +46,7 @@ def one_hot_points(accepted: DataFrame, dictionary: DataFrame, n_features: int |
     """
     size = dictionary.count() if n_features is None else n_features
     pairs = click_pairs(accepted)
-    looked = pairs.join(_lookup_side(dictionary.select("feature_id", "value", "idx"), size),
-                        ["feature_id", "value"], "left")
+    looked = lookup_by_frequency(pairs, dictionary.select("feature_id", "value", "idx"), ["feature_id", "value"])
     if strict:
         unknown = F.format_string("feature %s has no index for value '%s'", F.col("feature_id").cast("string"), F.col("value"))
         looked = looked.withColumn("idx", F.when(F.col("idx").isNull(), F.raise_error(unknown)).otherwise(F.col("idx")))

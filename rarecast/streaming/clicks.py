@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rarecast.operators.categorical import HASH_BUCKETS, hashed_points
+from rarecast.operators.categorical import hashed_points
 from rarecast.operators.models import score_with_weights
 from rarecast.sources.schemas import AD_LOG_LINES
 from rarecast.sources.text import parse_click_lines
@@ -21,7 +21,7 @@ SCORED_SCHEMA = "line_id bigint, label int, p double"
 def score_lines(lines: DataFrame, weights: DataFrame, intercept: float) -> DataFrame:
     """``line_id, label, p`` of every accepted line."""
     points = hashed_points(parse_click_lines(lines)[0])
-    return score_with_weights(points, weights, intercept, n_weights=HASH_BUCKETS).select("line_id", "label", "p")
+    return score_with_weights(points, weights, intercept, fixed_width=True).select("line_id", "label", "p")
 
 
 def start_click_scoring(spark: SparkSession, source: str, weights: DataFrame, intercept: float, table: str,

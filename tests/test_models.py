@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rarecast.operators import metrics as MET
 from rarecast.operators import models as MOD
+from rarecast.operators import sparse_logistic as SPARSE
 from rarecast.operators import svm as SVM
 from rarecast.operators.logistic import fit_grid, grid_search_logistic
 from rarecast.operators.svm import cached_blocks, fold_precision
@@ -85,9 +86,9 @@ def test_click_sgd_beats_baseline_on_planted_signal(spark):
         rows.append((i, float(label), idx, [1.0] * len(idx), 200))
     points = spark.createDataFrame(rows, "line_id long, label double, indices array<int>, values array<double>, "
                                          "num_features int")
-    rdd = MOD.sgd_points(points)
-    w, b = MOD.fit_sgd_logistic(rdd, 10.0, 1e-6, 50)
-    weights = MOD.weight_table(spark, w)
+    blocks, n = SPARSE.sparse_blocks(points, 200)
+    w = SPARSE.fit_grid(blocks, n, 200, [(10.0, 1e-6)], 50)[:, 0]
+    weights, b = MOD.weight_table(spark, w[:-1]), float(w[-1])
     scored = MOD.score_with_weights(points.withColumn("indices", F.col("indices").cast("array<bigint>")),
                                     weights, b)
     loss = MET.mean_log_loss(scored).first()["log_loss"]
