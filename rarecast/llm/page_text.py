@@ -72,11 +72,17 @@ class Page:
         #: Open elements from a skipped one on, each with whether it is part of a drawing, and their count by tag.
         self._skipped: list[tuple[str, bool]] = []
         self._in_skipped, self._inline = Counter(), Counter()
-        end, token = 0, _TOKEN.search(source)
+        # no tag ends behind the last ">", so none is looked for; a comment that begins there hides the rest
+        last = source.rfind(">") + 1
+        hidden = source.find("<!--", last)
+        source = source[:hidden] if hidden >= 0 else source
+        end, token = 0, _TOKEN.search(source, 0, last)
         while token:
             if token.start() > end:
                 self._text(source[end:token.start()])
             end = token.end()
+            if end == last and token[0].startswith("<!--") and not token[0].endswith("-->"):
+                end = len(source)
             tag = (token[1] or token[3] or "").lower()
             if tag in RAW and token[1] and not (self._skipped and self._skipped[-1][1]):
                 close = _RAW_ENDS[tag].search(source, end)
@@ -93,7 +99,7 @@ class Page:
                     self._close() if tag in VOID else self._end(tag) if token[2] else self._start(tag, token[4])
                 if tag in INLINE:
                     self._inline[tag] = max(self._inline[tag] - 1, 0) if token[2] else self._inline[tag] + 1
-            token = _TOKEN.search(source, end)
+            token = _TOKEN.search(source, end, last)
         self._text(source[end:])
         self._close()
 

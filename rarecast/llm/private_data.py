@@ -7,9 +7,9 @@ possessive and anchored to the start of a run, so that long runs of digits or
 letters take linear time.
 
 Spans of e-mail addresses, IP addresses, payment cards (Luhn) and phone
-numbers with a country code always count.  Two more kinds are added by score:
-bank account numbers (IBAN, mod-97) and phone numbers without a country code,
-which need a telling word shortly before them.
+numbers with a country code always count.  Three more kinds are added by score:
+bank account numbers (IBAN, mod-97), and phone numbers without a country code
+and secrets such as access tokens, which need a telling word shortly before them.
 
 Defined cases: a null or empty text has no spans; repeated rows give equal
 results; spans of different kinds may overlap, those of one kind do not.
@@ -28,6 +28,9 @@ LEAST_SCORE, CONTEXT_BONUS, CONTEXT_CHARS = 0.5, 0.3, 40
 PHONE_WORDS = r"(?i)\b(?:phone|tel|call|fax|mobile|cell|telefon|anruf|t[ée]l[ée]phone|appel|tel[ée]fono|m[óo]vil)"
 BANK_WORDS = r"(?i)\b(?:iban|account|bank|konto|compte|banque|cuenta|banco)"
 
+#: A name that a secret is assigned to, up to the secret itself.
+SECRET_NAMES = r"(?i)(?:token|secret|passw(?:or)?d|key|credentials?)[\"']?\s*+[:=]\s*+[\"']?\z"
+
 
 def digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
@@ -89,10 +92,13 @@ ADDED_KINDS = (
          mod97, 0.6, BANK_WORDS),
     Kind("local_phone", r"(?<![0-9+.-])(?<!\+[0-9]{1,3} )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-])", "0",
          lambda m: F.lit(True), 0.3, PHONE_WORDS),
+    Kind("secret", r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{16,}+", "0", lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]"), 0.3, SECRET_NAMES),
 )
 KINDS = BASE_KINDS + ADDED_KINDS
 
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
+#: Matches whose positions are summed up together: every step of an ``aggregate`` copies what it has gathered.
+MATCHES_AT_ONCE = 100
 
 
 def _matches(text: Column, kind: Kind) -> Column:
@@ -100,28 +106,44 @@ def _matches(text: Column, kind: Kind) -> Column:
     return F.when(held, F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)))
 
 
-def _spans(text: Column, matches: Column, kind: Kind, rank: int) -> Column:
-    """Spans of the valid matches, with positions from the lengths of the gaps and matches before them."""
-    gaps = F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(matches))
-    start = F.struct(F.lit(0).alias("at"), F.lit(None).cast(_SPAN).alias("found"))
-
-    def step(state: Column, pair: Column) -> Column:
-        match, begin = pair["match"], state["at"] + F.length(pair["gap"])
-        end = begin + F.length(match)
+def _judged(text: Column, matches: Column, kind: Kind) -> Column:
+    """Every match with its length, that of the gap before it, its score, and whether it counts."""
+    def judge(gap: Column, match: Column) -> Column:
         score = F.lit(kind.score)
         if kind.context:
-            near = F.right(pair["gap"], F.lit(CONTEXT_CHARS)).rlike(kind.context)
-            score = score + F.when(near, CONTEXT_BONUS).otherwise(0.0)
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                        F.lit(kind.name).alias("kind"), score.alias("score"))
-        found = F.coalesce(state["found"], F.array().cast(_SPAN))
+            score = score + F.when(F.right(gap, F.lit(CONTEXT_CHARS)).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
         counts = F.coalesce(kind.valid(match), F.lit(False)) & (score >= LEAST_SCORE)
-        return F.struct(end.alias("at"), F.when(counts, F.concat(found, F.array(span).cast(_SPAN)))
-                        .otherwise(state["found"]).alias("found"))
+        return F.struct(F.length(gap).alias("gap"), F.length(match).alias("size"), score.alias("score"), counts.alias("counts"))
+
+    gaps = F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(matches))
+    return F.when(F.size(matches) > 0, F.zip_with(gaps, matches, judge))
+
+
+def _part(judged: Column, i: Column) -> Column:
+    return F.slice(judged, i * MATCHES_AT_ONCE + 1, F.lit(MATCHES_AT_ONCE))
+
+
+def _part_lengths(judged: Column) -> Column:
+    """Length of the text up to the last match of each part, from the last match of the part before."""
+    parts = F.sequence(F.lit(0), F.floor((F.size(judged) - 1) / MATCHES_AT_ONCE).cast("int"))
+    return F.transform(parts, lambda i: F.aggregate(_part(judged, i), F.lit(0), lambda total, m: total + m["gap"] + m["size"]))
+
+
+def _spans(judged: Column, lengths: Column, kind: Kind, rank: int) -> Column:
+    """Spans of the matches that count, part by part."""
+    none = F.array().cast(_SPAN)
+
+    def step(state: Column, match: Column) -> Column:
+        begin = state["at"] + match["gap"]
+        end = begin + match["size"]
+        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), match["score"].alias("score"))
+        return F.struct(end.alias("at"), F.when(match["counts"], F.concat(state["found"], F.array(span).cast(_SPAN))).otherwise(state["found"]).alias("found"))
+
+    def part(_: Column, i: Column) -> Column:
+        begin = F.aggregate(F.slice(lengths, F.lit(1), i), F.lit(0), lambda total, n: total + n)
+        return F.aggregate(_part(judged, i), F.struct(begin.alias("at"), none.alias("found")), step, lambda state: state["found"])
 
-    pairs = F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    found = F.when(F.size(matches) > 0, F.aggregate(pairs, start, step)["found"])
-    return F.coalesce(found, F.array().cast(_SPAN))
+    return F.coalesce(F.flatten(F.transform(lengths, part)), none)
 
 
 def find_private_data(docs: DataFrame, text: str = "text", carry: list[str] | None = None) -> DataFrame:
@@ -132,9 +154,13 @@ def find_private_data(docs: DataFrame, text: str = "text", carry: list[str] | No
     and then in the order of ``KINDS``.
     """
     carry = docs.columns if carry is None else carry
+    names = [kind.name for kind in KINDS]
     rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in carry)).alias("doc"), F.coalesce(docs[text], F.lit("")).alias("text"))
+    # columns, not nested expressions: a lambda computes an expression from outside again for every element
     rows = rows.select("doc", "text", *(_matches(F.col("text"), kind).alias(f"m_{kind.name}") for kind in KINDS))
-    found = [_spans(F.col("text"), F.col(f"m_{kind.name}"), kind, rank) for rank, kind in enumerate(KINDS)]
+    rows = rows.select("doc", *(_judged(F.col("text"), F.col(f"m_{kind.name}"), kind).alias(f"j_{kind.name}") for kind in KINDS))
+    rows = rows.select("doc", *(f"j_{n}" for n in names), *(_part_lengths(F.col(f"j_{n}")).alias(f"l_{n}") for n in names))
+    found = [_spans(F.col(f"j_{kind.name}"), F.col(f"l_{kind.name}"), kind, rank) for rank, kind in enumerate(KINDS)]
     return rows.select("doc", F.array_sort(F.concat(*found)).alias("spans"))
 
 

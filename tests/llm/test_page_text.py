@@ -1,4 +1,5 @@
 import random
+import time
 
 from rarecast.llm.page_text import Model, Page, extract_main_text, train
 
@@ -69,3 +70,15 @@ def test_unclosed_skipped_elements_end_with_their_parent():
     assert texts("<p>a<button>no<button>no</button>b</p>") == ["ab"]
     for tag in ("script", "style", "textarea", "iframe"):
         assert texts(f"<div>a<{tag}><p>no</p></div><p>no</p>") == ["a"]
+
+
+def test_open_tags_and_comments_at_the_end():
+    def seconds(n):
+        begin = time.perf_counter()
+        Page("<p>a</p>" + '<a "' * n)
+        return time.perf_counter() - begin
+
+    assert seconds(80_000) < 10 * seconds(20_000) + 0.5
+    for html in ("<p>a</p>b<!-- c", "<p>a</p>b<!-- <i>c</i> d", "<p>a</p>b<!-- <i>c</i> d<!-- e"):
+        assert [text for _, text, _ in Page(html).blocks] == ["a", "b"], html
+    assert [text for _, text, _ in Page("<p>a</p>1 < 2").blocks] == ["a", "1 < 2"]

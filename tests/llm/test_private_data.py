@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from rarecast.llm.private_data import BASE_KINDS, find_private_data, span_list
 
@@ -39,8 +40,22 @@ def test_base_spans_match_the_plain_patterns(spark):
 
 
 def test_checksums_and_context_decide_on_added_spans(spark):
-    texts = ["IBAN: GB82 WEST 1234 5698 7654 32", "IBAN: GB83 WEST 1234 5698 7654 32", "call 555-010-1234 now", "order 555-010-1234 now"]
+    texts = ["IBAN: GB82 WEST 1234 5698 7654 32", "IBAN: GB83 WEST 1234 5698 7654 32", "call 555-010-1234 now", "order 555-010-1234 now",
+             'token = "24be64439e3e49cf46b2d7c90f36"', "the token 24be64439e3e49cf46b2d7c90f36", "key: aaaaaaaaaaaaaaaaaaaaaaaa"]  # made up
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     rows = {r[0]: r[1] for r in find_private_data(docs).select("doc.doc_id", span_list("spans")).collect()}
     assert rows[0] == "iban:6:33" and "iban" not in rows[1] and rows[2] == "local_phone:5:17" and rows[3] == ""
+    assert rows[4] == "secret:9:37" and rows[5] == rows[6] == ""
     assert find_private_data(docs.limit(0)).collect() == []
+
+
+def test_time_grows_with_the_number_of_spans(spark):
+    def seconds(n):
+        text = spark.createDataFrame([("10.0.0.1 " * n,)], "text string")
+        begin = time.perf_counter()
+        spans = find_private_data(text).first()["spans"]
+        assert len(spans) == n and spans[-1]["start"] == 9 * (n - 1)
+        return time.perf_counter() - begin
+
+    seconds(100)
+    assert seconds(80_000) < 6 * seconds(20_000) + 1
