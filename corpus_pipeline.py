@@ -61,9 +61,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents of every source up to its target; ``copies`` says how often each is to be used."""
+    """Take documents of every source up to its target; ``copies`` says how often each is to be used.
+
+    It replaces a column of that name.
+    """
     keep_batches_small(spark)
-    return mix_sources(docs).filter("copies > 0").select("doc.*", "copies")
+    own = [F.col(f"doc.`{c}`") for c in docs.columns if c.lower() != "copies"]
+    return mix_sources(docs).filter("copies > 0").select(*own, "copies")
 
 
 STAGES = [
