@@ -6,11 +6,13 @@ first-pass cohort rows in the code-point order of the profiled keys.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecast.operators import prepare as P
 from rarecast.operators import profile as PR
+from rarecast.operators.preparation import MeasurementPreparation
 from rarecast.operators.sampling import bernoulli_sample as _bernoulli
 from rarecast.plans.cohorts import build_cohorts
 from rarecast.session import fresh_path, write_table
@@ -135,3 +137,16 @@ def balanced_weights(spark: SparkSession, root: str) -> DataFrame:
     """Per-row class weights that make returned and clean cohort rows weigh equally."""
     cohort = build_cohorts(spark, root)
     return P.balanced_weights(cohort.select(*ROW_KEYS), "return_label").select(*ROW_KEYS, "weight")
+
+
+def prepare_new_boards(spark: SparkSession, root: str, first_new: str = "2026-03-23") -> DataFrame:
+    """Prepare the cohort rows tested from ``first_new`` on with what the rows before it teach.
+
+    The preparation is saved as a pipeline and reloaded before its use, as a
+    scoring job would do.
+    """
+    cohort = build_cohorts(spark, root)
+    path = fresh_path(spark, "measurement_preparation")
+    Pipeline(stages=[MeasurementPreparation()]).fit(cohort.filter(F.col("fct_test_time") < first_new)).save(path)
+    later = cohort.filter(~F.coalesce(F.col("fct_test_time") < first_new, F.lit(False)))
+    return PipelineModel.load(path).transform(later).select(*ROW_KEYS, "features")
