@@ -3,9 +3,11 @@
 import pytest
 
 from compare import diff, duckdb_rows
-from rarecast.plans import boards, clicks, cohorts, expected_sql, features, io, returns, training
+from rarecast.plans import boards, clicks, cohorts, expected_sql, features, history, io, returns, training
 
 CASES = [
+    (history.board_timeline, history.BOARD_TIMELINE_SQL),
+    (history.repair_serial_audit, history.REPAIR_SERIAL_AUDIT_SQL),
     (returns.scan_assembly_stage, expected_sql.SCAN_ASSEMBLY_STAGE_SQL),
     (returns.scan_station_history, expected_sql.SCAN_STATION_HISTORY_SQL),
     (returns.scan_repairs, expected_sql.SCAN_REPAIRS_SQL),
