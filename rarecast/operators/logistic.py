@@ -4,8 +4,8 @@ Minimises ``|w|_1 + C * sum(weight * log loss)`` with the orthant-wise
 quasi-Newton method (Andrew and Gao, 2007).  Each step is one Spark job for all
 folds and penalties together: only the sums of losses and gradients, whose size
 doesn't depend on the rows, reach the driver.  A fit runs until the tightest
-tolerance is met; looser tolerances take the weights of the step that first met
-them.
+tolerance is met or the loss stops falling; looser tolerances take the weights
+of the step that first met them.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from rarecast.operators.svm import add_sums, cached_blocks, class_weights, fold_
 
 L1_TOLS = (1.0, 0.1, 0.01, 0.001, 0.0001)
 L1_CS = (10.0, 5.0, 1.0, 0.1, 0.01, 0.001, 0.0001)
-MAX_ITER = 100
 #: Steps whose changes of the gradient shape the next direction.
 HISTORY = 10
 
@@ -28,8 +27,8 @@ HISTORY = 10
 class _Fit:
     """State of one grid point: held-out fold, penalty, weights and the step being tried."""
 
-    def __init__(self, fold, c: float, balance: tuple[float, float], width: int, tols: Sequence[float], max_iter: int):
-        self.fold, self.c, self.balance, self.steps_left = fold, c, balance, max_iter
+    def __init__(self, fold, c: float, balance: tuple[float, float], width: int, tols: Sequence[float]):
+        self.fold, self.c, self.balance = fold, c, balance
         self.penalty = np.append(np.ones(width - 1), 0.0)  # the intercept isn't penalised
         self.tried = self.weights = np.zeros(width)
         self.loss, self.gradient, self.first = np.inf, None, None
@@ -49,8 +48,8 @@ class _Fit:
             change = gradient - self.gradient
             if moved @ change > 1e-12:
                 self.history.append((moved, change))
-        stuck = loss >= self.loss * (1 - 1e-12) or self.steps_left == 0
-        self.weights, self.loss, self.gradient, self.steps_left = self.tried, loss, gradient, self.steps_left - 1
+        stuck = loss >= self.loss * (1 - 1e-12)
+        self.weights, self.loss, self.gradient = self.tried, loss, gradient
         self.slope = self._slope()
         size = float(np.linalg.norm(self.slope))
         self.first = self.first or size or 1.0
@@ -105,9 +104,9 @@ def _solve(blocks, fits: list[_Fit]) -> None:
 
 
 def fit_grid(blocks, counts: dict, folds: Sequence[int], width: int, cs: Sequence[float] = L1_CS,
-             tols: Sequence[float] = L1_TOLS, max_iter: int = MAX_ITER) -> list[tuple[tuple[float, float], int, np.ndarray]]:
+             tols: Sequence[float] = L1_TOLS) -> list[tuple[tuple[float, float], int, np.ndarray]]:
     """``((C, tolerance), fold, weights)`` of every grid point fitted without each fold; the last weight is the intercept."""
-    fits = [_Fit(fold, c, class_weights(counts, fold), width + 1, tols, max_iter) for fold in folds for c in cs]
+    fits = [_Fit(fold, c, class_weights(counts, fold), width + 1, tols) for fold in folds for c in cs]
     _solve(blocks, fits)
     return [((fit.c, tol), fit.fold, weights) for fit in fits for tol, weights in fit.solved.items()]
 

@@ -12,7 +12,7 @@ from rarecast.operators import metrics as MET
 from rarecast.operators import models as MOD
 from rarecast.operators import sparse_logistic as SPARSE
 from rarecast.operators import svm as SVM
-from rarecast.operators.logistic import fit_grid, grid_search_logistic
+from rarecast.operators.logistic import _Fit, fit_grid, grid_search_logistic
 from rarecast.operators.svm import cached_blocks, fold_precision
 
 
@@ -121,6 +121,26 @@ def test_logistic_grid_reaches_the_loss_of_single_fits(spark):
         assert loss(w[:-1], w[-1], c) <= loss(single.coefficients.toArray(), single.intercept, c) * (1 + 1e-4)
 
 
+def test_logistic_fit_takes_as_many_steps_as_it_needs():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(200, 1)) + rng.normal(size=(200, 25)) * np.geomspace(0.01, 3, 25)  # columns that are nearly alike
+    sign = np.where(x @ rng.normal(size=25) + 3 * rng.normal(size=200) > 0, 1, -1)
+    x = np.column_stack([x, np.ones(200)])
+    fit, steps = _Fit(-1, 100.0, (1.0, 1.0), 26, [1e-6]), 0
+    while fit.open:
+        margins = sign * (x @ fit.tried)
+        fit.advance(float(np.logaddexp(0, -margins).sum()), x.T @ (-sign * np.exp(-np.logaddexp(0, margins))))
+        steps += 1
+    weights, = fit.solved.values()
+
+    def loss(w):
+        return np.abs(w[:-1]).sum() + 100 * np.logaddexp(0, -sign * (x @ w)).sum()
+
+    assert steps > 100
+    for move in np.vstack([np.eye(26), -np.eye(26)]):  # no weight can be moved to lower the loss
+        assert all(loss(weights + size * move) > loss(weights) * (1 - 1e-8) for size in (1e-4, 1e-2, 1))
+
+
 def test_logistic_grid_search_finds_planted_signal(spark):
     _, y, data = _planted(spark)
     results, best = grid_search_logistic(data, 12)
