@@ -14,6 +14,9 @@ An edit lies in one half of a line and leaves the other as it is.  Only lines
 that share half a line with another one emit their neighbourhood, which spares
 most lines the work and loses no match.
 
+All joins sort and merge.  Lines and texts that are written compressed look small
+enough to broadcast when they aren't, and would all pass through the driver.
+
 Defined cases: lines without a word are kept and never compared; lines under
 ``LEAST_CHARS`` characters are compared for equality only, since one edit there
 makes another word; a null or empty text has no lines; rows with equal id and
@@ -133,11 +136,11 @@ def _neighbours(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Lines (``line``) that have an earlier line one edit away."""
     halves = lines.filter("k0 != 0").select("line", F.explode(F.array(*_KEYS)).alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
-    near = halves.join(shared, "half").select("line").distinct()
+    near = halves.join(shared.hint("merge"), "half").select("line").distinct()
     # texts of the candidates, from the document that has them first
-    wanted = lines.join(near, "line").groupBy(F.col("first.id").alias("_i"), F.col("first.text").alias("_t")).agg(
+    wanted = lines.join(near.hint("merge"), "line").groupBy(F.col("first.id").alias("_i"), F.col("first.text").alias("_t")).agg(
         F.collect_list(F.struct("line", "first")).alias("wanted"))
-    found = texts.join(wanted, F.col("id").eqNullSafe(F.col("_i")) & (F.col("hash") == F.col("_t"))).select(F.explode(
+    found = texts.join(wanted.hint("merge"), F.col("id").eqNullSafe(F.col("_i")) & (F.col("hash") == F.col("_t"))).select(F.explode(
         F.arrays_zip("wanted", _pick_lines("packed", "wanted.first.place").alias("body"))).alias("found"))
     # repeated rows have the same lines
     candidates = write_run_table(found.select("found.wanted.*", "found.body").dropDuplicates(["line"]), "line_candidates")
@@ -148,17 +151,17 @@ def _neighbours(lines: DataFrame, texts: DataFrame) -> DataFrame:
     # a string that one line alone gives joins nothing
     variants = deleted.union(whole)
     joined = variants.groupBy("variant").agg(F.count("*").alias("n")).filter("n > 1").select("variant")
-    variants = write_run_table(variants.join(joined, "variant"), "line_variants")
+    variants = write_run_table(variants.join(joined.hint("merge"), "variant"), "line_variants")
     earliest = variants.groupBy("variant", "at").agg(F.min(F.struct("first", "line")).alias("e"))
-    same_place = variants.join(earliest, ["variant", "at"])
+    same_place = variants.join(earliest.hint("merge"), ["variant", "at"])
     ends = earliest.groupBy("variant").agg(F.min(F.when(F.col("at") < 0, F.col("e"))).alias("short"),
                                            F.min(F.when(F.col("at") >= 0, F.col("e"))).alias("long"))
-    one_longer = (variants.join(ends.filter("short is not null and long is not null"), "variant")
+    one_longer = (variants.join(ends.filter("short is not null and long is not null").hint("merge"), "variant")
                   .withColumn("e", F.when(F.col("at") < 0, F.col("long")).otherwise(F.col("short"))))
     pairs = (same_place.select("line", "first", "e").union(one_longer.select("line", "first", "e"))
              .filter(F.col("e.first") < F.col("first")).select("line", F.col("e.line").alias("other")).distinct())
-    bodies = candidates.select("line", "body")
-    return (pairs.join(bodies, "line").join(bodies.toDF("other", "other_body"), "other")
+    bodies = candidates.select("line", "body").hint("merge")
+    return (pairs.join(bodies, "line").join(bodies.toDF("other", "other_body").hint("merge"), "other")
             .filter(F.levenshtein("body", "other_body", 1) >= 0).select("line").distinct())
 
 
@@ -177,8 +180,8 @@ def dedup_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", car
 
     packed = pack(docs[text]).alias("packed")
     dropped = _neighbours(lines.select("line", "first", *_KEYS), docs.select(*own, packed))
-    kept = (lines.join(dropped, "line", "left_anti").groupBy(F.col("first.id").alias("_i"), F.col("first.text").alias("_t"))
+    kept = (lines.join(dropped.hint("merge"), "line", "left_anti").groupBy(F.col("first.id").alias("_i"), F.col("first.text").alias("_t"))
             .agg(F.collect_list("first.place").alias("places")))
     rest = docs.select(F.struct(*(docs[f"`{c}`"] for c in carry)).alias("doc"), *own, packed)
-    return (rest.join(kept, F.col("id").eqNullSafe(F.col("_i")) & (F.col("hash") == F.col("_t")), "left")
+    return (rest.join(kept.hint("merge"), F.col("id").eqNullSafe(F.col("_i")) & (F.col("hash") == F.col("_t")), "left")
             .select("doc", _keep_lines("packed", "places").alias("_r")).select("doc", "_r.*"))
