@@ -59,3 +59,8 @@ def test_null_ids_repeated_rows_and_no_rows(spark, ids):
     rows = sorted((r["text"], r["n_lines"], r["n_kept"]) for r in dedup_lines(docs).collect())
     assert rows == [(one + "!", 1, 1), (one + "!", 1, 1), ("second", 2, 1)]
     assert dedup_lines(docs.limit(0)).collect() == []
+
+
+def test_no_table_of_lines_passes_through_the_driver(spark):
+    docs = spark.createDataFrame([("a", "a line that is long enough\nanother line, also long enough"), ("b", "a line that was long enough")], "doc_id string, text string")
+    assert "Broadcast" not in dedup_lines(docs)._jdf.queryExecution().executedPlan().toString()
