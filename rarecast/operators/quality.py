@@ -4,7 +4,8 @@ Each check is independent.  Exact repeats and key conflicts are found by
 grouping the rows' canonical form (maps compared by their sorted entries),
 so a heavily repeated row is counted by partial aggregation, never by a
 window over one hot group; the extra copies to quarantine are regenerated
-from the counts.
+from the counts.  Such rows share their key with another row, so all others,
+usually most of the log, are left out before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rarecast.functions.columns import sorted_entries
 from rarecast.operators.dedup import RUN_KEY
+from rarecast.session import write_run_table
 
 VALID_RESULTS = ("PASS", "Pass", "FAIL")
 REASONS = ("no_items", "bad_result", "late_load", "exact_repeat", "key_conflict")
@@ -33,8 +35,19 @@ def _row_checks(runs: DataFrame) -> dict:
     }
 
 
+def sharing_a_key(runs: DataFrame) -> DataFrame:
+    """Rows whose key another row has too, and the few whose key has the same hash as another.
+
+    Only hashes are shuffled.  Those that occur twice are written first, so Spark
+    knows their size and sends them to the rows if they are few.
+    """
+    key = F.xxhash64(*RUN_KEY)
+    shared = runs.groupBy(key.alias("_key")).agg(F.count("*").alias("_rows")).where("_rows > 1").select("_key")
+    return runs.join(write_run_table(shared, "shared_run_keys"), key == F.col("_key"), "left_semi")
+
+
 def _distinct_rows(runs: DataFrame) -> DataFrame:
-    canon = _canonical(runs)
+    canon = _canonical(sharing_a_key(runs))
     return canon.groupBy(*canon.columns).agg(F.count("*").alias("_copies"))
 
 
