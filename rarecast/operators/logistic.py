@@ -1,11 +1,13 @@
 """Class-balanced logistic regressions with an L1 penalty, a whole grid in one pass.
 
-Minimises ``|w|_1 + C * sum(weight * log loss)`` with the orthant-wise
-quasi-Newton method (Andrew and Gao, 2007).  Each step is one Spark job for all
-folds and penalties together: only the sums of losses and gradients, whose size
-doesn't depend on the rows, reach the driver.  A fit runs until the tightest
-tolerance is met or the loss stops falling; looser tolerances take the weights
-of the step that first met them.
+Minimises ``|w|_1 + C * sum(weight * log loss)`` by Newton's method.  Each step
+is two Spark jobs for all folds and penalties together: one adds up losses and
+gradients, one the curvature between the weights that may move.  Only these sums,
+whose size doesn't depend on the rows, reach the driver.  There the orthant-wise
+quasi-Newton method (Andrew and Gao, 2007) minimises the quadratic that they
+describe, which takes many steps but no job.  A fit runs until the tightest
+tolerance is met or the loss stops falling; looser tolerances take the weights of
+the step that first met them.
 """
 
 from __future__ import annotations
@@ -17,15 +19,24 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from rarecast.operators.svm import add_sums, cached_blocks, class_weights, fold_precision
+from rarecast.operators.totals import total
 
 L1_TOLS = (1.0, 0.1, 0.01, 0.001, 0.0001)
 L1_CS = (10.0, 5.0, 1.0, 0.1, 0.01, 0.001, 0.0001)
 #: Steps whose changes of the gradient shape the next direction.
 HISTORY = 10
+#: The quadratic of a step is minimised until its slope has fallen to this share, or for so many steps.
+MODEL_TOL, MODEL_STEPS = 0.01, 1000
+
+
+def _steepest(weights: np.ndarray, gradient: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """The steepest slope of the penalised loss; 0 where a weight is best left at 0."""
+    at_zero = np.sign(gradient) * np.maximum(np.abs(gradient) - penalty, 0.0)
+    return np.where(weights != 0, gradient + penalty * np.sign(weights), at_zero)
 
 
 class _Fit:
-    """State of one grid point: held-out fold, penalty, weights and the step being tried."""
+    """A minimum searched from losses and gradients alone: penalty, weights and the step being tried."""
 
     def __init__(self, fold, c: float, balance: tuple[float, float], width: int, tols: Sequence[float]):
         self.fold, self.c, self.balance = fold, c, balance
@@ -50,7 +61,7 @@ class _Fit:
                 self.history.append((moved, change))
         stuck = loss >= self.loss * (1 - 1e-12)
         self.weights, self.loss, self.gradient = self.tried, loss, gradient
-        self.slope = self._slope()
+        self.slope = _steepest(self.weights, self.gradient, self.penalty)
         size = float(np.linalg.norm(self.slope))
         self.first = self.first or size or 1.0
         while self.open and (stuck or size <= self.open[0] * self.first):
@@ -61,11 +72,6 @@ class _Fit:
         self.scale = 1.0 if self.history else 1.0 / max(size, 1.0)
         self._try()
 
-    def _slope(self) -> np.ndarray:
-        """The steepest slope of the penalised loss; 0 where a weight is best left at 0."""
-        at_zero = np.sign(self.gradient) * np.maximum(np.abs(self.gradient) - self.penalty, 0.0)
-        return np.where(self.weights != 0, self.gradient + self.penalty * np.sign(self.weights), at_zero)
-
     def _newton(self, slope: np.ndarray) -> np.ndarray:
         """The slope times the inverse curvature that the latest steps suggest."""
         out, shares = slope.copy(), []
@@ -85,11 +91,56 @@ class _Fit:
         self.tried[(self.penalty > 0) & (self.tried * self.orthant < 0)] = 0.0
 
 
-def _solve(blocks, fits: list[_Fit]) -> None:
-    while active := [fit for fit in fits if fit.open]:
-        weights = np.column_stack([fit.tried for fit in active])
-        held_out = np.array([fit.fold for fit in active])
-        balance = np.array([fit.balance for fit in active])
+class _Point:
+    """State of one grid point: held-out fold, penalty, weights and the step being tried."""
+
+    def __init__(self, fold, c: float, balance: tuple[float, float], width: int, tols: Sequence[float]):
+        self.fold, self.c, self.balance = fold, c, balance
+        self.penalty = np.append(np.ones(width - 1), 0.0)  # the intercept isn't penalised
+        self.tried = self.weights = self.step = np.zeros(width)
+        self.loss, self.gradient, self.first, self.scale = np.inf, None, None, 1.0
+        self.open, self.solved = sorted(tols, reverse=True), {}
+        self.free = None  # columns whose curvature the next step needs, if one is due
+
+    def judge(self, loss: float, gradient: np.ndarray) -> None:
+        """Take the tried weights if they lower the loss, else try half the step."""
+        penalised = self.c * loss + float(self.penalty @ np.abs(self.tried))
+        self.free = None
+        if penalised > self.loss and self.scale > 1e-10:
+            self.scale /= 2
+            self.tried = self.weights + self.scale * self.step
+            return
+        stuck = penalised >= self.loss * (1 - 1e-12)
+        self.weights, self.loss, self.gradient = self.tried, penalised, gradient
+        slope = _steepest(self.weights, self.c * gradient, self.penalty)
+        size = float(np.linalg.norm(slope))
+        self.first = self.first or size or 1.0
+        while self.open and (stuck or size <= self.open[0] * self.first):
+            self.solved[self.open.pop(0)] = self.weights
+        free = (self.weights != 0) | (slope != 0)
+        free[-1] = True
+        self.free = np.flatnonzero(free)
+
+    def move(self, curvature: np.ndarray) -> None:
+        """Try the weights that minimise the quadratic around the present ones."""
+        start, gradient = self.weights[self.free], self.gradient[self.free]
+        model = _Fit(self.fold, self.c, self.balance, len(start), [MODEL_TOL])
+        model.tried = model.weights = start
+        for _ in range(MODEL_STEPS):
+            pull = curvature @ (model.tried - start)
+            model.advance(float((gradient + pull / 2) @ (model.tried - start)), gradient + pull)
+            if not model.open:
+                break
+        self.step, self.scale = np.zeros(len(self.weights)), 1.0
+        self.step[self.free] = model.weights - start
+        self.tried = self.weights + self.step
+
+
+def _solve(blocks, points: list[_Point]) -> None:
+    while active := [point for point in points if point.open]:
+        weights = np.column_stack([point.tried for point in active])
+        held_out = np.array([point.fold for point in active])
+        balance = np.array([point.balance for point in active])
 
         def sums(block, weights=weights, held_out=held_out, balance=balance):
             x, y, folds = block
@@ -98,17 +149,36 @@ def _solve(blocks, fits: list[_Fit]) -> None:
             pull = -y[:, None] * share * np.exp(-np.logaddexp(0.0, margins))
             return [((share * np.logaddexp(0.0, -margins)).sum(0), x.T @ pull)]
 
-        losses, gradients = blocks.map(sums).treeReduce(add_sums)[0]
-        for i, fit in enumerate(active):
-            fit.advance(float(losses[i]), gradients[:, i])
+        losses, gradients = total(blocks.map(sums), add_sums)[0]
+        for i, point in enumerate(active):
+            point.judge(float(losses[i]), gradients[:, i])
+
+        moving = [point for point in active if point.open and point.free is not None]
+        if not moving:
+            continue
+        wanted = [(point.fold, point.balance, point.weights, point.free) for point in moving]
+
+        def curvatures(block, wanted=wanted):
+            x, y, folds = block
+            narrow, out = x.astype(np.float32), []  # steps needn't be exact, gradients are
+            for fold, (negative, positive), w, free in wanted:
+                margins = x @ w
+                share = np.where(y > 0, positive, negative) * (folds != fold)
+                bend = share * np.exp(-np.logaddexp(0.0, margins) - np.logaddexp(0.0, -margins))
+                part = narrow[:, free] * np.sqrt(bend, dtype=np.float32, casting="same_kind")[:, None]
+                out.append((part.T @ part,))
+            return out
+
+        for point, (curvature,) in zip(moving, total(blocks.map(curvatures), add_sums)):
+            point.move(curvature.astype(float))
 
 
 def fit_grid(blocks, counts: dict, folds: Sequence[int], width: int, cs: Sequence[float] = L1_CS,
              tols: Sequence[float] = L1_TOLS) -> list[tuple[tuple[float, float], int, np.ndarray]]:
     """``((C, tolerance), fold, weights)`` of every grid point fitted without each fold; the last weight is the intercept."""
-    fits = [_Fit(fold, c, class_weights(counts, fold), width + 1, tols) for fold in folds for c in cs]
-    _solve(blocks, fits)
-    return [((fit.c, tol), fit.fold, weights) for fit in fits for tol, weights in fit.solved.items()]
+    points = [_Point(fold, c, class_weights(counts, fold), width + 1, tols) for fold in folds for c in cs]
+    _solve(blocks, points)
+    return [((point.c, tol), point.fold, weights) for point in points for tol, weights in point.solved.items()]
 
 
 def grid_search_logistic(arrays: DataFrame, width: int, cs: Sequence[float] = L1_CS,

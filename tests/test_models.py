@@ -12,7 +12,7 @@ from rarecast.operators import metrics as MET
 from rarecast.operators import models as MOD
 from rarecast.operators import sparse_logistic as SPARSE
 from rarecast.operators import svm as SVM
-from rarecast.operators.logistic import _Fit, fit_grid, grid_search_logistic
+from rarecast.operators.logistic import _Fit, _Point, fit_grid, grid_search_logistic
 from rarecast.operators.svm import cached_blocks, fold_precision
 
 
@@ -141,6 +141,30 @@ def test_logistic_fit_takes_as_many_steps_as_it_needs():
         assert all(loss(weights + size * move) > loss(weights) * (1 - 1e-8) for size in (1e-4, 1e-2, 1))
 
 
+def test_logistic_point_needs_few_passes_over_the_rows():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(400, 25)) * np.geomspace(0.1, 30, 25)  # columns of very different spread
+    sign = np.where(x @ (rng.normal(size=25) / np.geomspace(0.1, 30, 25)) + 3 * rng.normal(size=400) > 0, 1, -1)
+    x = np.column_stack([x, np.ones(400)])
+    point, passes = _Point(-1, 100.0, (1.0, 1.0), 26, [1e-6]), 0
+    while point.open:
+        error = np.exp(-np.logaddexp(0, sign * (x @ point.tried)))
+        point.judge(float(np.logaddexp(0, -sign * (x @ point.tried)).sum()), x.T @ (-sign * error))
+        passes += 1
+        if point.open and point.free is not None:
+            part = x[:, point.free]
+            point.move((part.T * (error * (1 - error))) @ part)
+            passes += 1
+    weights, = point.solved.values()
+
+    def loss(w):
+        return np.abs(w[:-1]).sum() + 100 * np.logaddexp(0, -sign * (x @ w)).sum()
+
+    assert passes < 50
+    for move in np.vstack([np.eye(26), -np.eye(26)]):  # no weight can be moved to lower the loss
+        assert all(loss(weights + size * move) > loss(weights) * (1 - 1e-8) for size in (1e-4, 1e-2, 1))
+
+
 def test_logistic_grid_search_finds_planted_signal(spark):
     _, y, data = _planted(spark)
     results, best = grid_search_logistic(data, 12)
