@@ -38,9 +38,9 @@ N_GROUPS = 32
 N_QUARTERS = 4
 _GROUP = np.arange(256) * 13 % N_GROUPS
 _KEPT = list(combinations(range(N_QUARTERS), 2))
-#: Rows of the tries that one task holds, about, and node pairs that are searched together.
-ROWS_PER_PART = 200_000
-PAIRS_AT_ONCE = 1_000_000
+#: Rows of the tries that one task holds, about, and pairs of nodes or words that are made at once.
+ROWS_PER_PART = 100_000
+PAIRS_AT_ONCE = 250_000
 
 
 def count_words(docs: DataFrame, text: str = "text", least_chars: int = 5, least_count: int = 3) -> DataFrame:
@@ -59,13 +59,13 @@ class Words:
         self.end = np.cumsum(self.size)
         self.data = np.frombuffer(b"".join(latin), np.uint8)
         owner = np.repeat(np.arange(len(latin)), self.size)
-        self.counts = np.bincount(owner * N_GROUPS + _GROUP[self.data], minlength=len(latin) * N_GROUPS).reshape(-1, N_GROUPS)
+        self.counts = np.bincount(owner * N_GROUPS + _GROUP[self.data], minlength=len(latin) * N_GROUPS).reshape(-1, N_GROUPS).astype(np.int32)
 
     def quarters(self) -> np.ndarray:
         """A hash of each quarter of the counts."""
         weights = mix(np.arange(1, N_GROUPS + 1, dtype=np.uint64)) | np.uint64(1)
-        parts = (self.counts.astype(np.uint64) * weights).reshape(-1, N_QUARTERS, N_GROUPS // N_QUARTERS)
-        return mix(parts.sum(axis=2, dtype=np.uint64)).view(np.int64)
+        parts = np.split(np.arange(N_GROUPS), N_QUARTERS)
+        return mix(np.column_stack([self.counts[:, part].astype(np.uint64) @ weights[part] for part in parts])).view(np.int64)
 
     def _shared(self, a: np.ndarray, b: np.ndarray, step: int) -> np.ndarray:
         """Number of equal letters from the front (step 1) or the back (step -1)."""
@@ -96,6 +96,7 @@ def trie_pairs(subtree: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.nda
     """Pairs of rows of one subtree whose counts differ by one surplus and one deficit at most.
 
     Node pairs wait on a stack, deepest on top, so few of them exist at a time.
+    Those that would bring forth more than ``PAIRS_AT_ONCE`` are halved first.
     """
     order = np.lexsort((*counts.T[::-1], subtree))
     subtree, counts = subtree[order], counts[order]
@@ -105,6 +106,7 @@ def trie_pairs(subtree: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.nda
     for level in counts.T:
         new = new | np.append(True, level[1:] != level[:-1])[:len(order)]
         begins.append(np.append(np.flatnonzero(new), len(order)))
+    children = [np.searchsorted(lower, upper) for upper, lower in zip(begins, begins[1:])]  # where each node's begin
 
     def cross(a: np.ndarray, b: np.ndarray, begins_a: np.ndarray, size: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
         """All members of ``a`` with all of ``b``; of a node with itself each two members once."""
@@ -120,22 +122,23 @@ def trie_pairs(subtree: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.nda
     stack = [(0, roots, roots, np.full(len(roots), 3))]  # bit 1: surplus left, bit 2: deficit left
     while stack:
         level, a, b, left = stack.pop()
-        if len(a) > PAIRS_AT_ONCE:
-            for part in np.array_split(np.arange(len(a)), -(-len(a) // PAIRS_AT_ONCE)):
-                stack.append((level, a[part], b[part], left[part]))
-            continue
         rows = begins[level]
         size = np.diff(rows)
         # two single words need no further levels; nor does anything below the last one
         done = (size[a] * size[b] == 1) | (level == counts.shape[1])
+        below = size if level == counts.shape[1] else np.diff(children[level])
+        made = np.cumsum(np.where(done, size[a] * size[b], below[a] * below[b]))
+        if len(a) > 1 and made[-1] > PAIRS_AT_ONCE:
+            half = min(max(int(np.searchsorted(made, made[-1] / 2)), 1), len(a) - 1)
+            stack += [(level, a[part], b[part], left[part]) for part in (slice(half), slice(half, None))]
+            continue
         if done.any():
             x, y, _ = cross(a[done], b[done], rows, size, left[done])
             yield order[x[x != y]], order[y[x != y]]
         a, b, left = a[~done], b[~done], left[~done]
         if not len(a):
             continue
-        children = np.searchsorted(begins[level + 1], rows)
-        x, y, left = cross(a, b, children, np.diff(children), left)
+        x, y, left = cross(a, b, children[level], below, left)
         value = counts[begins[level + 1][:-1], level]
         more = value[x] - value[y]
         spent = np.where(more > 0, 1, np.where(more < 0, 2, 0))

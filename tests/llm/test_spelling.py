@@ -1,9 +1,10 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from rarecast.llm.spelling import near_words, spelling_variants
+from rarecast.llm.spelling import near_words, spelling_variants, trie_pairs
 
 
 def one_edit_apart(a, b):
@@ -50,3 +51,10 @@ def test_matches_comparing_all_words(spark, monkeypatch, letters, at_once):
 def test_no_words(spark):
     assert spelling_variants(spark.createDataFrame([(None,), ("a b 12",)], "text string")).collect() == []
     assert near_words(spark.createDataFrame([], "word string, n long")).collect() == []
+
+
+def test_search_makes_a_bounded_number_of_pairs_at_once(monkeypatch):
+    monkeypatch.setattr("rarecast.llm.spelling.PAIRS_AT_ONCE", 1000)
+    counts = np.repeat(np.arange(600).reshape(300, 2) * 3, 10, axis=0)  # 300 sets of ten words with the same letters
+    sizes = [len(a) for a, _ in trie_pairs(np.zeros(len(counts), int), counts)]
+    assert sum(sizes) == 300 * 45 and max(sizes) <= 1000
