@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text accepted as a number: optional sign, digits with an optional fraction
@@ -49,11 +49,24 @@ def nan_to_null(x: Column) -> Column:
     return F.when(~F.isnan(x), x)
 
 
+def _read_number(raw: Column) -> Column:
+    """The double that ``raw`` denotes, infinite if it is too large for one, else NULL."""
+    # \\z: the text ends here, while $ also allows a line break behind the number
+    return F.when(raw.rlike(NUMERIC_PATTERN[:-1] + r"\z"), raw.try_cast("double"))
+
+
+def _finite(x: Column) -> Column:
+    return F.when(F.abs(x) < F.lit(_INF), x)
+
+
 def numeric_value(raw: Column) -> Column:
     """The finite double that ``raw`` denotes, else NULL."""
-    # \\z: the text ends here, while $ also allows a line break behind the number
-    parsed = F.when(raw.rlike(NUMERIC_PATTERN[:-1] + r"\z"), raw.try_cast("double"))
-    return F.when(F.abs(parsed) < F.lit(_INF), parsed)
+    return _finite(_read_number(raw))
+
+
+def with_number(df: DataFrame, raw: str, name: str) -> DataFrame:
+    """Add :func:`numeric_value` of the column ``raw``; each text is read once, not for the test of its size again."""
+    return df.withColumn(name, _read_number(F.col(raw))).withColumn(name, _finite(F.col(name)))
 
 
 def empty_string_map() -> Column:
@@ -156,7 +169,7 @@ def aligned_values(items: Column, keys: Sequence[str]) -> Column:
 
 def aligned_numbers(items: Column, keys: Sequence[str]) -> Column:
     """Numeric values of ``items`` at sorted ``keys``; absent, NULL or unreadable give NULL."""
-    return F.transform(aligned_values(items, keys), numeric_value)
+    return F.transform(F.transform(aligned_values(items, keys), _read_number), _finite)
 
 
 def clamp(col: Column, lo: float, hi: float) -> Column:

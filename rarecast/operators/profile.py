@@ -14,12 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarecast.functions.columns import aligned_numbers, aligned_values, numeric_value
+from rarecast.functions.columns import aligned_numbers, aligned_values, with_number
 
 def exploded_items(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per (row, key): ``item``, ``raw`` and its number ``value``."""
     e = df.select(*keep, F.explode("items").alias("item", "raw"))
-    return e.withColumn("value", numeric_value(F.col("raw")))
+    return with_number(e, "raw", "value")
 
 
 def profile_items(runs: DataFrame) -> DataFrame:

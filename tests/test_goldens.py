@@ -9,6 +9,7 @@ from rarecast.functions.columns import (aligned_numbers, array_median, log_loss,
                                         parse_items)
 from rarecast.operators import categorical as CAT
 from rarecast.operators import metrics as MET
+from rarecast.operators.profile import exploded_items
 from rarecast.sources.tables import hour_window
 
 TOY_LINES = [
@@ -130,6 +131,13 @@ def test_array_median(spark):
     assert [r[0] for r in df.select(array_median(F.col("a"))).collect()] == [2.0, 2.5, None, None]
 
 
+def test_measurements_are_read_once(spark):
+    rows = spark.createDataFrame([({"a": "1.5", "b": "1e999", "c": "x"},)], "items map<string,string>")
+    exploded = exploded_items(rows)
+    assert [r["value"] for r in exploded.orderBy("item").collect()] == [1.5, None, None]
+    assert exploded._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
 def test_hour_window():
     assert hour_window("2026-03-02", 6) == ("2026-03-02_00", "2026-03-08_23")
     assert hour_window("2026-01-31", 1) == ("2026-01-31_00", "2026-02-01_23")
