@@ -132,13 +132,15 @@ def labelled_units(runs: DataFrame, assembly: DataFrame, repairs: DataFrame, wit
     return label_units(units, repairs)
 
 
-def finish_matrix(labelled: DataFrame, k: int = 4, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+def finish_matrix(labelled: DataFrame, k: int = 4, seed: int = 42,
+                  narrow: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Legend, indicators and bucket on top of labelled rows.
 
-    ``labelled`` is read twice (legend, then matrix), so pass a written or
-    checkpointed table to avoid recomputing the joins behind it.
+    The legend counts ``narrow``, the same rows without measurements.  If it
+    isn't given, ``labelled`` is read twice, so pass a written or checkpointed
+    table to avoid recomputing the joins behind it.
     """
-    legend = top_symptoms(labelled, k)
+    legend = top_symptoms(labelled if narrow is None else narrow, k)
     top = legend_values(legend)
     matrix = add_bucket(add_indicators(labelled, top, k), seed)
     flags = [f"{p}_{i}" for _, p in SYMPTOM_COLUMNS for i in range(1, k + 1)]

@@ -60,9 +60,10 @@ def labelled_boards(spark: SparkSession, root: str, model: str | None = MODEL, s
 def build_return_matrix(spark: SparkSession, root: str, k: int = TOP_K, seed: int = 42, name: str = "return_matrix",
                         with_items: bool = True, **window) -> tuple[DataFrame, DataFrame]:
     """Write the labelled matrix and its legend; return both, read back from the tables."""
-    # the labelled rows are written once; legend and matrix both read them back
-    labelled = write_table(labelled_boards(spark, root, with_items=with_items, **window), spark, f"{name}_labelled")
-    matrix, legend = M.finish_matrix(labelled, k=k, seed=seed)
+    # the legend must be known first and needs no measurements, so these are written once, with the matrix
+    narrow = write_table(labelled_boards(spark, root, **window), spark, f"{name}_labelled")
+    labelled = labelled_boards(spark, root, with_items=True, **window) if with_items else narrow
+    matrix, legend = M.finish_matrix(labelled, k=k, seed=seed, narrow=narrow)
     legend = write_table(legend, spark, f"{name}_legend")
     matrix = write_table(matrix, spark, name)
     return matrix, legend

@@ -146,3 +146,15 @@ def test_return_matrix_one_row_per_board_and_ticket(spark, small_root):
     assert per_board.where("y = 0 AND n > 1").count() == 0
     assert matrix.where("bucket < 1 OR bucket > 100").count() == 0
     assert legend.groupBy("column_name").count().where("count > 4").count() == 0
+
+
+def test_return_matrix_writes_measurements_once(spark, small_root, monkeypatch):
+    written, write = [], returns.write_table
+
+    def noted(df, *args, **kwargs):
+        written.append(df.columns)
+        return write(df, *args, **kwargs)
+
+    monkeypatch.setattr(returns, "write_table", noted)
+    returns.build_return_matrix(spark, small_root)
+    assert sum("items" in columns for columns in written) == 1
