@@ -45,7 +45,7 @@ class MeasurementPreparation(Estimator, _Columns, DefaultParamsReadable, Default
         values = exploded_items(df.select(F.col(self.getInputCol()).alias("items")))
         varied = values.groupBy("item").agg(F.min("value").alias("least"), F.max("value").alias("most")).filter("least < most")
         names = sorted(row["item"] for row in varied.select("item").collect())  # one for each measurement of a board test
-        scaling = RobustScaler(input_col=self.getOutputCol()).fit(self._filled(df, names)) if names else None
+        scaling = RobustScaler(input_col=self.getOutputCol()).fit(self._filled(df, names), len(names)) if names else None
         model = MeasurementPreparationModel()
         model._set(names=names, medians=scaling.stats["median"] if names else [], ranges=scaling.stats["iqr"] if names else [])
         return self._copyValues(model)

@@ -28,7 +28,8 @@ def _collect_stats(stats: DataFrame, names: list[str], width: int) -> dict[str,
     return out
 
 
-def _width(df: DataFrame, col: str) -> int:
+def array_width(df: DataFrame, col: str = "features") -> int:
+    """Length of the longest array."""
     w = df.agg(F.max(F.size(col))).first()[0]
     return int(w or 0)
 
@@ -105,7 +106,7 @@ class ColumnImputer:
             stats = exact_quantiles(values, "pos", "x", [0.5]).select("pos", F.col("q")[0].alias("fill"))
         else:
             stats = values.groupBy("pos").agg(F.min("x").alias("fill"))
-        return ColumnImputerModel(_collect_stats(stats, ["fill"], _width(df, self.input_col)), self.input_col)
+        return ColumnImputerModel(_collect_stats(stats, ["fill"], array_width(df, self.input_col)), self.input_col)
 
 
 class RobustScalerModel(PositionStatsModel):
@@ -127,15 +128,16 @@ class RobustScaler:
         self.accuracy = accuracy
         self.input_col = input_col
 
-    def fit(self, df: DataFrame) -> RobustScalerModel:
+    def fit(self, df: DataFrame, width: int | None = None) -> RobustScalerModel:
+        """``width`` is the length of the arrays; giving it saves computing them once more to find it."""
+        width = array_width(df, self.input_col) if width is None else width
         values, shares = _positions(df, self.input_col), [0.25, 0.5, 0.75]
         quartiles = exact_quantiles(values, "pos", "x", shares) if self.exact else \
             values.groupBy("pos").agg(F.percentile_approx("x", shares, self.accuracy).alias("q"))
         stats = quartiles.select(
             "pos", F.col("q")[1].cast("double").alias("median"),
             (F.col("q")[2] - F.col("q")[0]).cast("double").alias("iqr"))
-        return RobustScalerModel(_collect_stats(stats, ["median", "iqr"], _width(df, self.input_col)),
-                                 self.input_col)
+        return RobustScalerModel(_collect_stats(stats, ["median", "iqr"], width), self.input_col)
 
 
 class StandardScalerModel(PositionStatsModel):
@@ -153,7 +155,7 @@ class StandardScaler:
     def fit(self, df: DataFrame) -> StandardScalerModel:
         stats = _positions(df, self.input_col).groupBy("pos").agg(
             F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd"))
-        return StandardScalerModel(_collect_stats(stats, ["mean", "sd"], _width(df, self.input_col)),
+        return StandardScalerModel(_collect_stats(stats, ["mean", "sd"], array_width(df, self.input_col)),
                                    self.input_col)
 
 
@@ -172,7 +174,7 @@ class MinMaxScaler:
     def fit(self, df: DataFrame) -> MinMaxScalerModel:
         stats = _positions(df, self.input_col).groupBy("pos").agg(
             F.min("x").alias("lo"), F.max("x").alias("hi"))
-        return MinMaxScalerModel(_collect_stats(stats, ["lo", "hi"], _width(df, self.input_col)),
+        return MinMaxScalerModel(_collect_stats(stats, ["lo", "hi"], array_width(df, self.input_col)),
                                  self.input_col)
 
 

@@ -110,8 +110,9 @@ def impute_column_min(spark: SparkSession, root: str) -> DataFrame:
 
 def robust_scale(spark: SparkSession, root: str, exact: bool = True) -> DataFrame:
     """Centre each feature on its median and divide by its IQR; statistics saved for scoring."""
-    rows = impute_row_median(spark, root)
-    model = P.RobustScaler(exact=exact).fit(rows)
+    cleaned = clean_features(spark, root)
+    rows = P.RowMedianImputer().transform(cleaned)
+    model = P.RobustScaler(exact=exact).fit(rows, P.array_width(cleaned))
     model.save(spark, fresh_path(spark, "robust_scale_stats" if exact else "approx_robust_scale_stats"))
     return model.transform(rows)
 

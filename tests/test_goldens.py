@@ -131,6 +131,11 @@ def test_array_median(spark):
     assert [r[0] for r in df.select(array_median(F.col("a"))).collect()] == [2.0, 2.5, None, None]
 
 
+def test_median_sorts_without_a_comparison_function(spark):
+    median = spark.createDataFrame([([3.0, 1.0],)], "a array<double>").select(array_median(F.col("a")))
+    assert "array_sort" not in median._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_measurements_are_read_once(spark):
     rows = spark.createDataFrame([({"a": "1.5", "b": "1e999", "c": "x"},)], "items map<string,string>")
     exploded = exploded_items(rows)
