@@ -2,10 +2,10 @@
 
 Minimises ``|w|_1 + C * sum(weight * log loss)`` by Newton's method.  Each step
 is two Spark jobs for all folds and penalties together: one adds up losses and
-gradients, one the curvature between the weights that may move.  Only these sums,
-whose size doesn't depend on the rows, reach the driver.  There the orthant-wise
-quasi-Newton method (Andrew and Gao, 2007) minimises the quadratic that they
-describe, which takes many steps but no job.  A fit runs until the tightest
+gradients, one the curvature between the weights that may move.  The task that
+gets a point's curvature also minimises the quadratic that it describes, by the
+orthant-wise quasi-Newton method (Andrew and Gao, 2007), so the points share the
+cluster and only gradients and steps reach the driver.  A fit runs until the tightest
 tolerance is met or the loss stops falling; looser tolerances take the weights of
 the step that first met them.
 """
@@ -131,9 +131,12 @@ class _Point:
             model.advance(float((gradient + pull / 2) @ (model.tried - start)), gradient + pull)
             if not model.open:
                 break
-        self.step, self.scale = np.zeros(len(self.weights)), 1.0
-        self.step[self.free] = model.weights - start
-        self.tried = self.weights + self.step
+        step = np.zeros(len(self.weights))
+        step[self.free] = model.weights - start
+        self.take(step)
+
+    def take(self, step: np.ndarray) -> None:
+        self.step, self.scale, self.tried = step, 1.0, self.weights + step
 
 
 def _solve(blocks, points: list[_Point]) -> None:
@@ -156,21 +159,25 @@ def _solve(blocks, points: list[_Point]) -> None:
         moving = [point for point in active if point.open and point.free is not None]
         if not moving:
             continue
-        wanted = [(point.fold, point.balance, point.weights, point.free) for point in moving]
 
-        def curvatures(block, wanted=wanted):
+        def curvatures(block, moving=moving):
             x, y, folds = block
-            narrow, out = x.astype(np.float32), []  # steps needn't be exact, gradients are
-            for fold, (negative, positive), w, free in wanted:
-                margins = x @ w
-                share = np.where(y > 0, positive, negative) * (folds != fold)
+            narrow = x.astype(np.float32)  # steps needn't be exact, gradients are
+            for i, point in enumerate(moving):
+                margins = x @ point.weights
+                share = np.where(y > 0, point.balance[1], point.balance[0]) * (folds != point.fold)
                 bend = share * np.exp(-np.logaddexp(0.0, margins) - np.logaddexp(0.0, -margins))
-                part = narrow[:, free] * np.sqrt(bend, dtype=np.float32, casting="same_kind")[:, None]
-                out.append((part.T @ part,))
-            return out
+                part = narrow[:, point.free] * np.sqrt(bend, dtype=np.float32, casting="same_kind")[:, None]
+                yield i, part.T @ part
+
+        def step(keyed, moving=moving):
+            i, curvature = keyed
+            moving[i].move(curvature.astype(float))
+            return i, moving[i].step
 
-        for point, (curvature,) in zip(moving, total(blocks.map(curvatures), add_sums)):
-            point.move(curvature.astype(float))
+        tasks = min(len(moving), blocks.context.defaultParallelism)
+        for i, found in blocks.flatMap(curvatures).reduceByKey(np.add, tasks).map(step).collect():  # a few weights for each point
+            moving[i].take(found)
 
 
 def fit_grid(blocks, counts: dict, folds: Sequence[int], width: int, cs: Sequence[float] = L1_CS,

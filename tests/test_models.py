@@ -1,6 +1,7 @@
 """Model laws on planted signal built in the tests."""
 
 import math
+import pickle
 import random
 
 import numpy as np
@@ -165,6 +166,21 @@ def test_logistic_point_needs_few_passes_over_the_rows():
         assert all(loss(weights + size * move) > loss(weights) * (1 - 1e-8) for size in (1e-4, 1e-2, 1))
 
 
+def test_logistic_fit_sends_no_curvature_to_the_driver(spark, monkeypatch):
+    width, arrived, collect = 150, [], type(spark.sparkContext.emptyRDD()).collect
+    data = _planted(spark, width=width)[2]
+
+    def measured(rdd):
+        arrived.append(len(pickle.dumps(out := collect(rdd))))
+        return out
+
+    blocks, counts = cached_blocks(data)
+    monkeypatch.setattr("pyspark.core.rdd.RDD.collect", measured)
+    (_, _, weights), = fit_grid(blocks, counts, [-1], width, cs=(10.0,), tols=(1e-4,))
+    assert np.argmax(np.abs(weights[:-1])) == 0  # the planted column
+    assert 2 < len(arrived) < 100 and max(arrived) < 4 * width ** 2 / 10
+
+
 def test_logistic_grid_search_finds_planted_signal(spark):
     _, y, data = _planted(spark)
     results, best = grid_search_logistic(data, 12)
