@@ -17,7 +17,8 @@ from rarecast.operators.quantiles import exact_quantiles
 
 
 def _positions(df: DataFrame, col: str) -> DataFrame:
-    return df.select(F.posexplode(col).alias("pos", "x")).where(F.col("x").isNotNull())
+    # the outer form: for the plain one Spark first tests the array's size, which computes the array again
+    return df.select(F.posexplode_outer(col).alias("pos", "x")).where(F.col("x").isNotNull())
 
 
 def _collect_stats(stats: DataFrame, names: list[str], width: int) -> dict[str, list]:

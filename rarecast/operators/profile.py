@@ -18,7 +18,8 @@ from rarecast.functions.columns import aligned_numbers, aligned_values, with_num
 
 def exploded_items(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per (row, key): ``item``, ``raw`` and its number ``value``."""
-    e = df.select(*keep, F.explode("items").alias("item", "raw"))
+    # the outer form: for the plain one Spark first tests the map's size, which computes a filtered map again
+    e = df.select(*keep, F.explode_outer("items").alias("item", "raw")).where(F.col("item").isNotNull())
     return with_number(e, "raw", "value")
 
 
